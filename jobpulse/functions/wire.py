@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from jobpulse.schemas import WIRE_FIELDS, WIRE_NUMERIC, WIRE_TEXT
+from jobpulse.schemas import WIRE_FIELDS, WIRE_TEXT
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = ", ".join([f"{name} variant" for name in WIRE_FIELDS] + [f"{CORRUPT} string"])
@@ -73,6 +73,3 @@ def encode_event(fields: dict[str, Column]) -> Column:
     payload = F.struct(*[fields[name].alias(name) for name in WIRE_FIELDS])
     return F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary")
 
-
-__all__ = ["message_text", "parse_message", "is_json_object", "json_kind", "number_value",
-           "text_value", "typed_fields", "encode_event", "WIRE_NUMERIC"]
