@@ -26,6 +26,7 @@ def build_session(app_name: str = "jobpulse", master: str | None = None,
         builder = builder.master(master)
     settings = dict(JOB_SETTINGS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})

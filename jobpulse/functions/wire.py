@@ -68,8 +68,27 @@ def typed_fields(parsed: Column) -> list[Column]:
     return out
 
 
-def encode_event(fields: dict[str, Column]) -> Column:
-    """Serialise the seven wire fields, in wire order, as UTF-8 JSON bytes with explicit nulls."""
-    payload = F.struct(*[fields[name].alias(name) for name in WIRE_FIELDS])
-    return F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary")
+def json_string(c: Column) -> Column:
+    """A text column as a JSON string literal (escaped by Spark's JSON writer), or null."""
+    quoted = F.to_json(F.array(c))
+    return F.when(c.isNull(), F.lit("null")).otherwise(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+
+
+def json_number(c: Column) -> Column:
+    """A DOUBLE as a JSON number; NaN and Infinity as the bare tokens a JSON reader with them enabled accepts."""
+    return (F.when(c.isNull(), F.lit("null"))
+            .when(F.isnan(c), F.lit("NaN"))
+            .otherwise(c.cast("string")))
 
+
+def encode_event(fields: dict[str, Column]) -> Column:
+    """Serialise the seven wire fields, in wire order, as UTF-8 JSON bytes with explicit nulls.
+
+    Numbers are written bare, NaN and Infinity included, so a reader sees a NaN
+    id as a number (which the funnel fills with 0), never as a string.
+    """
+    parts = []
+    for i, name in enumerate(WIRE_FIELDS):
+        value = json_string(fields[name]) if name in WIRE_TEXT else json_number(fields[name])
+        parts += [F.lit(("{" if i == 0 else ",") + f'"{name}":'), value]
+    return F.concat(*parts, F.lit("}")).cast("binary")

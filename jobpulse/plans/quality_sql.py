@@ -126,3 +126,18 @@ SELECT "partition", "offset", "timestamp", ts, job_id, custom_track, seen_max,
   CAST(epoch(seen_max) - epoch(ts) AS BIGINT) AS lag_seconds
 FROM seen WHERE epoch(seen_max) - epoch(ts) > 180
 """
+
+_PAYLOAD = ", ".join(RAW_NAMES)
+
+RAW_TABLE_UPSERT_SQL = f"""
+WITH accepted AS (
+  SELECT * REPLACE (lower(create_time) AS create_time) FROM tracking_log
+  WHERE regexp_full_match(create_time, {_V1})
+),
+newest AS (
+  SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY create_time ORDER BY number DESC) = 1
+)
+SELECT {_PAYLOAD} FROM tracking_store WHERE create_time NOT IN (SELECT create_time FROM newest)
+UNION ALL
+SELECT {_PAYLOAD} FROM newest
+"""
