@@ -41,7 +41,7 @@ wire_typed AS (
   FROM wire_obj
 ),
 wire_events AS (
-  SELECT "partition", "offset", "timestamp",
+  SELECT "partition", "offset", "timestamp", is_object,
     CASE WHEN regexp_full_match(ts_text, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
          THEN try_strptime(ts_text, '%Y-%m-%d %H:%M:%S') END AS ts,
     job_id, custom_track, bid, campaign_id, group_id, publisher_id
@@ -123,6 +123,11 @@ FROM merged m LEFT JOIN job_listing j ON CAST(j.id AS DOUBLE) = m.job_id
 
 FUNNEL_REPORT_SQL = "WITH " + WIRE_EVENTS_CTE + "," + _join_form("clean_events") + _RESULT_SELECT
 
+
+def funnel_report_cte() -> str:
+    """CTEs up to ``report``: the funnel report rows over the topic (``clean_events`` stays visible)."""
+    return "WITH " + WIRE_EVENTS_CTE + "," + _join_form("clean_events") + ",\nreport AS (" + _RESULT_SELECT + ")"
+
 BACKFILL_FUNNEL_SQL = "WITH " + STORE_EVENTS_CTE + "," + _join_form("store_events") + _RESULT_SELECT
 
 FUNNEL_METRICS_SQL = "WITH " + WIRE_EVENTS_CTE + "," + _join_form("clean_events") + """

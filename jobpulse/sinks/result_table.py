@@ -55,21 +55,41 @@ class ResultTable:
         else:
             checked.write.mode("append").parquet(self.location)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.jdbc_url:
+            return spark.read.jdbc(self.jdbc_url, self.jdbc_table, properties=self.jdbc_properties)
+        return spark.read.schema(RESULT_SCHEMA).parquet(self.location).select(*RESULT_NAMES)
+
+
+class StreamResultTable(ResultTable):
+    """A result table fed by micro-batches: each batch lands in its own ``batch_id`` partition."""
+
+    def create_if_absent(self, spark: SparkSession) -> None:
+        if self.jdbc_url:
+            super().create_if_absent(spark)
+            return
+        (spark.createDataFrame([], BATCHED_SCHEMA).write.mode("ignore")
+         .partitionBy(BATCH_COLUMN).parquet(self.location))
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch so that running the same batch again replaces, not duplicates, it."""
         checked = refuse_incomplete(rows)
         if self.jdbc_url:
             checked.write.jdbc(self.jdbc_url, self.jdbc_table, mode="append", properties=self.jdbc_properties)
             return
-        (checked.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(f"{self.location}/batches"))
+        write_batch_partition(checked, self.location, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.jdbc_url:
-            return spark.read.jdbc(self.jdbc_url, self.jdbc_table, properties=self.jdbc_properties)
-        return spark.read.schema(RESULT_SCHEMA).parquet(self.location).select(*RESULT_NAMES)
+            return super().read(spark)
+        return spark.read.schema(BATCHED_SCHEMA).parquet(self.location).select(*RESULT_NAMES)
+
+
+BATCHED_SCHEMA = T.StructType(RESULT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
+
 
-    def read_batches(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        return spark.read.schema(schema).parquet(f"{self.location}/batches").select(*RESULT_NAMES)
+def write_batch_partition(rows: DataFrame, location: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write rows under ``batch_id=<id>`` (and any further partition columns), replacing what that batch wrote before."""
+    (rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by, BATCH_COLUMN).parquet(location))
