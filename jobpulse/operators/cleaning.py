@@ -30,15 +30,21 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
 
     Adds ``is_object`` (the payload was a JSON object), ``ts_text`` (the wire
     ts as sent, when it was a JSON string) and ``ts`` (its strict parse).
+
+    The typed fields leave through a one-row generator. Filters on them (the
+    funnel's cleaning) therefore stay above it: predicate pushdown would
+    otherwise copy the JSON parse into a filter at the scan, once per field the
+    filter reads, and parse every message several times.
     """
     text = message_text(F.col("value"))
     parsed = messages.select(*keep, text.alias("_text")).withColumn("_doc", parse_message(F.col("_text")))
     fields = typed_fields(F.col("_doc"))
-    return parsed.select(
-        *keep,
+    decoded = F.struct(
         is_json_object(F.col("_text"), F.col("_doc")).alias("is_object"),
         fields[0].alias("ts_text"), *fields[1:],
-    ).withColumn("ts", parse_wire_time(F.col("ts_text")))
+        parse_wire_time(fields[0]).alias("ts"),
+    )
+    return parsed.select(*keep, F.inline(F.array(decoded)))
 
 
 def parse_wire_events(messages: DataFrame) -> DataFrame:

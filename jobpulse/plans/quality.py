@@ -115,26 +115,36 @@ def client_clock_skew(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- topic
 
 def message_faults(messages: DataFrame) -> DataFrame:
-    """Each message with the first fault the funnel finds in it (NULL when readable as intended)."""
+    """Each message with the first fault the funnel finds in it (NULL when readable as intended).
+
+    The JSON kind of each field is computed once and leaves through a one-row
+    generator, so the checks (and the filter on their result) read those
+    columns instead of having the parse and type inspection copied into them.
+    """
     text = message_text(F.col("value"))
     parsed = messages.select("partition", "offset", "value", text.alias("_text")).withColumn(
         "_doc", parse_message(F.col("_text")))
     doc = F.col("_doc")
-    kinds = {name: json_kind(doc.getField(name)) for name in WIRE_FIELDS}
+    kinds = parsed.select("partition", "offset", F.inline(F.array(F.struct(
+        (F.col("value").isNull()).alias("_no_value"),
+        is_json_object(F.col("_text"), doc).alias("_object"),
+        F.try_variant_get(doc.getField("ts"), "$", "string").alias("_ts_text"),
+        *[json_kind(doc.getField(name)).alias(f"_k_{name}") for name in WIRE_FIELDS]))))
     missing = F.lit(False)
     wrong = F.lit(False)
     for name in WIRE_FIELDS:
-        missing = missing | (kinds[name] == F.lit("absent"))
+        kind = F.col(f"_k_{name}")
+        missing = missing | (kind == F.lit("absent"))
         allowed = ("string", "null") if name in WIRE_TEXT else ("number", "null")
-        wrong = wrong | ~kinds[name].isin(*allowed)
-    ts_text = F.when(kinds["ts"] == F.lit("string"), F.try_variant_get(doc.getField("ts"), "$", "string"))
+        wrong = wrong | ~kind.isin(*allowed)
+    ts_text = F.when(F.col("_k_ts") == F.lit("string"), F.col("_ts_text"))
     bad_ts = ts_text.isNotNull() & parse_wire_time(ts_text).isNull()
-    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~is_json_object(F.col("_text"), doc), F.lit("not_json"))
+    reason = (F.when(F.col("_no_value"), F.lit("null_value"))
+              .when(~F.col("_object"), F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
               .when(wrong, F.lit("wrong_type"))
               .when(bad_ts, F.lit("bad_ts")))
-    return parsed.select("partition", "offset", reason.alias("reason"))
+    return kinds.select("partition", "offset", reason.alias("reason"))
 
 
 def malformed_wire_messages(spark: SparkSession, base: str) -> DataFrame:
