@@ -173,3 +173,25 @@ def late_event_audit(spark: SparkSession, base: str) -> DataFrame:
     return (seen.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > WATERMARK_DELAY_SECONDS)
             .select("partition", "offset", "timestamp", "ts", "job_id", "custom_track", "seen_max", "lag_seconds"))
 
+
+
+def topic_delivery_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per event day: how far broker arrival trails event time, and how much arrives beyond the watermark delay.
+
+    Lag is the broker timestamp minus the event's ts, in seconds, over clean
+    funnel events. The median and 99th percentile come from a mergeable
+    percentile sketch; ``beyond_watermark`` counts events that arrived more than
+    the 3-minute delay after their own event time, the evidence for tuning it.
+    """
+    use_utc(spark)
+    events = cleaning.fill_funnel_events(cleaning.keep_funnel_events(
+        cleaning.decode_messages(topic_file(base).read(spark))))
+    lag = (F.unix_micros("timestamp") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    return (events.select(F.to_date("ts").alias("dates"), lag.alias("lag_seconds"))
+            .groupBy("dates").agg(
+                F.count(F.lit(1)).alias("events"),
+                F.percentile_approx("lag_seconds", [0.5, 0.99], 10_000).alias("_q"),
+                F.max("lag_seconds").alias("max_lag_seconds"),
+                F.count(F.when(F.col("lag_seconds") > WATERMARK_DELAY_SECONDS, F.lit(1))).alias("beyond_watermark"))
+            .select("dates", "events", F.col("_q")[0].alias("p50_lag_seconds"),
+                    F.col("_q")[1].alias("p99_lag_seconds"), "max_lag_seconds", "beyond_watermark"))
