@@ -34,21 +34,34 @@ def stream_rows(events: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def start_funnel_stream(spark: SparkSession, topic: TopicSource, job_file: DataFrame, warehouse: str,
-                        checkpoint: str, trigger: dict | None = None):
-    """Start the job: create the result table, load the job table once, stream the topic into the result."""
+                        checkpoint: str, trigger: dict | None = None, flush: bool = True):
+    """Start the job: create the result table, load the job table once, stream the topic into the result.
+
+    With ``flush=False`` the query runs no data-less batches: it only processes
+    arriving data, so a run that is stopped and later resumed goes through the
+    same batches, watermarks and late-event cuts as one that never stopped.
+    """
     use_utc(spark)
     table = StreamResultTable(f"{warehouse}/result")
     table.create_if_absent(spark)
     load_if_absent(job_file, f"{warehouse}/job")
     jobs = read_job_table(spark, f"{warehouse}/job")
     rows = stream_rows(watermarked_events(topic.read_stream(spark)), jobs)
-    return runner.start(rows, table.write_batch, checkpoint, trigger), table
+    with runner.no_data_batches(spark, flush):
+        query = runner.start(rows, table.write_batch, checkpoint, trigger)
+    return query, table
 
 
 def run_funnel_stream(spark: SparkSession, topic: TopicSource, job_file: DataFrame, warehouse: str,
-                      checkpoint: str) -> DataFrame:
-    """A bounded run over everything in the topic now; returns the result table."""
-    query, table = start_funnel_stream(spark, topic, job_file, warehouse, checkpoint, runner.BOUNDED_TRIGGER)
+                      checkpoint: str, flush: bool = True) -> DataFrame:
+    """A bounded run over everything in the topic now; returns the result table.
+
+    ``flush=True`` ends with a data-less batch that advances the watermark and
+    emits every row it has passed (a final run); ``flush=False`` pauses after
+    the last data batch, holding those rows for the run that resumes.
+    """
+    query, table = start_funnel_stream(spark, topic, job_file, warehouse, checkpoint, runner.BOUNDED_TRIGGER,
+                                       flush)
     query.awaitTermination()
     return table.read(spark)
 

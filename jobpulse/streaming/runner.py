@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # The production trigger: one micro-batch every 500 seconds.
@@ -32,3 +33,17 @@ def run_bounded(rows: DataFrame, write_batch: Callable[[DataFrame, int], None],
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def no_data_batches(spark: SparkSession, enabled: bool) -> Iterator[None]:
+    """Start queries inside this block with data-less batches on or off (a query keeps the setting it started with)."""
+    before = spark.conf.get(NO_DATA_BATCHES, "true")
+    spark.conf.set(NO_DATA_BATCHES, "true" if enabled else "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(NO_DATA_BATCHES, before)

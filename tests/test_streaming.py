@@ -134,7 +134,7 @@ def test_restart_and_replay_write_nothing_twice(spark, tmp_path):
     for i, rows in enumerate(BATCHES):
         _write_topic_file(spark, folder, i, rows, offset)
         offset += len(rows)
-        fs.run_funnel_stream(spark, topic, _jobs(spark), wh, cp)
+        fs.run_funnel_stream(spark, topic, _jobs(spark), wh, cp, flush=i == len(BATCHES) - 1)
         if i == 2:
             # forget the last commit: the restart runs that batch again
             commits = sorted(os.listdir(os.path.join(cp, "commits")), key=lambda n: (len(n), n))
