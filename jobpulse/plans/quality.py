@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobpulse.config import use_utc
+from jobpulse.config import shared_root, use_utc
 from jobpulse.functions.event_time import (is_v1_uuid, key_fault, parse_wire_time, uuid_event_time,
                                            wire_time_text)
 from jobpulse.functions.wire import is_json_object, json_kind, message_text, parse_message
@@ -166,9 +166,12 @@ def late_event_audit(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     events = cleaning.fill_funnel_events(cleaning.keep_funnel_events(
         cleaning.decode_messages(topic_file(base).read(spark))))
+    # The scan reads its input twice (bucket-local maxima and carried bucket maxima); a reliable
+    # checkpoint of the compact events keeps the JSON parse to one pass.
+    shared_root(spark)
+    compact = events.select("partition", "offset", "timestamp", "ts", "job_id", "custom_track").checkpoint()
     order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    seen = max_before(events.select("partition", "offset", "timestamp", "ts", "job_id", "custom_track"),
-                      time_bucket(F.col("timestamp")), order, "ts", "seen_max")
+    seen = max_before(compact, time_bucket(F.col("timestamp")), order, "ts", "seen_max")
     lag = F.unix_seconds(F.col("seen_max")) - F.unix_seconds(F.col("ts"))
     return (seen.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > WATERMARK_DELAY_SECONDS)
             .select("partition", "offset", "timestamp", "ts", "job_id", "custom_track", "seen_max", "lag_seconds"))

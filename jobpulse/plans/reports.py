@@ -56,26 +56,37 @@ def with_date(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per company
 
 def daily_company_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Per owning company and day: funnel counts, spend and the number of active jobs."""
-    events = with_date(store_events(spark, base))
+    """Per owning company and day: funnel counts, spend and the number of active jobs.
+
+    Events are first reduced to one row per job and day, so the company lookup
+    joins a table of job-days instead of every event, and the active jobs of a
+    company-day are simply its job-day rows.
+    """
+    per_job_day = with_date(store_events(spark, base)).groupBy("job_id", "dates").agg(
+        n_of(CLICK).alias("clicks"), click_spend().alias("spend"), n_of(CONVERSION).alias("conversions"),
+        n_of(QUALIFIED).alias("qualified"), n_of(UNQUALIFIED).alias("unqualified"))
     owners = company.owning_company(tables.job_listing(spark, base))
-    return (events.join(owners, "job_id", "left")
+    return (per_job_day.join(owners, "job_id", "left")
             .groupBy("company_id", "dates").agg(
-                n_of(CLICK).alias("clicks"),
-                F.coalesce(click_spend(), F.lit(0.0)).alias("spend"),
-                n_of(CONVERSION).alias("conversions"),
-                n_of(QUALIFIED).alias("qualified"),
-                n_of(UNQUALIFIED).alias("unqualified"),
-                F.countDistinct("job_id").alias("active_jobs")))
+                F.sum("clicks").alias("clicks"),
+                F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
+                F.sum("conversions").alias("conversions"),
+                F.sum("qualified").alias("qualified"),
+                F.sum("unqualified").alias("unqualified"),
+                F.count(F.lit(1)).alias("active_jobs")))
 
 
 def company_spend_ranking(spark: SparkSession, base: str) -> DataFrame:
-    """Owning companies ranked by total click spend (dense rank, 1 is highest)."""
-    clicks = store_clicks(spark, base)
+    """Owning companies ranked by total click spend (dense rank, 1 is highest).
+
+    Clicks are reduced to one row per job before the company lookup.
+    """
+    per_job = store_clicks(spark, base).groupBy("job_id").agg(
+        F.sum("bid").alias("spend"), F.count(F.lit(1)).alias("clicks"))
     owners = company.owning_company(tables.job_listing(spark, base)).where(F.col("company_id").isNotNull())
-    totals = (clicks.join(owners, "job_id", "inner")
-              .groupBy("company_id").agg(F.sum("bid").alias("spend"), F.count(F.lit(1)).alias("clicks"),
-                                         F.countDistinct("job_id").alias("jobs")))
+    totals = (per_job.join(owners, "job_id", "inner")
+              .groupBy("company_id").agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
+                                         F.count(F.lit(1)).alias("jobs")))
     return dense_rank_desc(totals, "spend", "spend_rank").select("company_id", "spend", "clicks", "jobs", "spend_rank")
 
 
