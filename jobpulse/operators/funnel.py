@@ -109,3 +109,23 @@ def shape_result(facts: DataFrame, source_tag: str = SOURCE_TAG) -> DataFrame:
         F.col("unqualified").alias("disqualified_application"),
         F.lit(source_tag).alias("sources"),
     ).select(*RESULT_NAMES)
+
+
+def grain_sql(events: DataFrame, kind: str, measures: str) -> DataFrame:
+    """One per-type aggregate in SQL over the events DataFrame (bound as a query parameter, no shared view name)."""
+    spark = events.sparkSession
+    return spark.sql(
+        "SELECT job_id, ts, date(ts) AS date, hour(ts) AS hour, publisher_id, campaign_id, group_id, "
+        f"{measures} FROM {{events}} WHERE custom_track = :kind "
+        "GROUP BY job_id, ts, date(ts), hour(ts), publisher_id, campaign_id, group_id",
+        args={"kind": kind}, events=events)
+
+
+def type_metrics_sql(events: DataFrame) -> list[DataFrame]:
+    """The four per-type aggregates written as SQL statements, in the order the merge joins them."""
+    return [
+        grain_sql(events, CLICK, "ROUND(avg(bid), 2) AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour"),
+        grain_sql(events, CONVERSION, "count(*) AS conversions"),
+        grain_sql(events, QUALIFIED, "count(*) AS qualified"),
+        grain_sql(events, UNQUALIFIED, "count(*) AS unqualified"),
+    ]

@@ -120,14 +120,9 @@ def funnel_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def funnel_metrics_by_join(spark: SparkSession, base: str) -> DataFrame:
-    """The same measures built literally: four per-type aggregates merged by full outer joins."""
+    """The same measures built literally: four per-type SQL aggregates merged by full outer joins."""
     events = _topic_events(spark, base)
-    merged = funnel.merge_type_metrics([
-        funnel.click_metrics(events),
-        funnel.type_counts(events, CONVERSION, "conversions"),
-        funnel.type_counts(events, QUALIFIED, "qualified"),
-        funnel.type_counts(events, UNQUALIFIED, "unqualified"),
-    ])
+    merged = funnel.merge_type_metrics(funnel.type_metrics_sql(events))
     return merged.select(
         "job_id", "ts", "date", "hour", "publisher_id", "campaign_id", "group_id",
         "bid_set", "clicks", "spend_hour", "conversions", "qualified", "unqualified")

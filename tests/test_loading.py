@@ -160,3 +160,14 @@ def test_job_table_written_only_when_absent(spark, odd, tmp_path):
 
 def test_raw_names_cover_the_export():
     assert [n for n, _ in EXPORT_COLUMNS][1:] == RAW_NAMES
+
+
+def test_job_file_read_with_inferred_types(spark, odd, tmp_path):
+    from jobpulse.sources.jobs import read_job_file
+
+    path = str(tmp_path / "job.csv")
+    tables.job_listing(spark, odd).select("id", "company_id", "title").coalesce(1).write.option(
+        "header", "true").csv(path)
+    jobs = read_job_file(spark, path)
+    assert dict(jobs.dtypes)["id"] in ("int", "bigint")
+    assert jobs.count() == tables.job_listing(spark, odd).count()
