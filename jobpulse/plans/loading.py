@@ -37,18 +37,25 @@ def csv_scan_typed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bad_line_reasons(lines: DataFrame) -> DataFrame:
-    """Lines that do not fit the schema: 'field_count', else 'bad_number'; others are not listed."""
-    rows = data_lines(lines).select("line_id", "file_name", "line_no", "line")
-    fields = split_fields(F.col("line"))
+    """Lines that do not fit the schema: 'field_count', else 'bad_number'; others are not listed.
+
+    The line is split once; the checks read the split fields after a one-row
+    generator, so the final filter does not carry a copy of the split.
+    """
+    rows = data_lines(lines).select("line_id", "file_name", "line_no", "line",
+                                    split_fields(F.col("line")).alias("_f"))
+    checks = F.struct(field_count(F.col("line")).alias("_fields"),
+                      *[F.col("_f").getField(name).alias(f"_{name}") for name in NUMERIC_COLUMNS])
+    split = rows.select("line_id", "file_name", "line_no", F.inline(F.array(checks)))
     bad_number = F.lit(False)
     for name in NUMERIC_COLUMNS:
-        text = fields.getField(name)
+        text = F.col(f"_{name}")
         valid = text.rlike(WHOLE_NUMBER) & text.try_cast("int").isNotNull() if name == "number" \
             else text.rlike(NUMBER_TEXT)
         bad_number = bad_number | (text.isNotNull() & ~valid)
-    reason = (F.when(field_count(F.col("line")) != F.lit(EXPORT_FIELDS), F.lit("field_count"))
+    reason = (F.when(F.col("_fields") != F.lit(EXPORT_FIELDS), F.lit("field_count"))
               .when(bad_number, F.lit("bad_number")))
-    return rows.select("line_id", "file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return split.select("line_id", "file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def csv_bad_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from jobpulse.functions.event_time import (is_v1_uuid, key_fault, parse_wire_tim
                                            wire_time_text)
 from jobpulse.functions.wire import is_json_object, json_kind, message_text, parse_message
 from jobpulse.operators import cleaning
-from jobpulse.operators.ordering import max_before, time_bucket
+from jobpulse.operators.ordering import max_before
 from jobpulse.schemas import FUNNEL_TYPES, RAW_COLUMNS, RAW_NAMES, WIRE_FIELDS, WIRE_TEXT
 from jobpulse.sources import tables
 from jobpulse.sources.topic import topic_file
@@ -149,6 +149,7 @@ def message_faults(messages: DataFrame) -> DataFrame:
 
 def malformed_wire_messages(spark: SparkSession, base: str) -> DataFrame:
     """Topic messages the funnel cannot read as intended, with the first fault found."""
+    use_utc(spark)
     return message_faults(topic_file(base).read(spark)).where(F.col("reason").isNotNull())
 
 
@@ -166,12 +167,12 @@ def late_event_audit(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     events = cleaning.fill_funnel_events(cleaning.keep_funnel_events(
         cleaning.decode_messages(topic_file(base).read(spark))))
-    # The scan reads its input twice (bucket-local maxima and carried bucket maxima); a reliable
-    # checkpoint of the compact events keeps the JSON parse to one pass.
+    # Range slicing samples its input in a pass of its own: checkpoint the compact events first so the
+    # JSON is parsed once, and the sampling and slicing read the materialised rows.
     shared_root(spark)
     compact = events.select("partition", "offset", "timestamp", "ts", "job_id", "custom_track").checkpoint()
     order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    seen = max_before(compact, time_bucket(F.col("timestamp")), order, "ts", "seen_max")
+    seen = max_before(compact, order, "ts", "seen_max")
     lag = F.unix_seconds(F.col("seen_max")) - F.unix_seconds(F.col("ts"))
     return (seen.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > WATERMARK_DELAY_SECONDS)
             .select("partition", "offset", "timestamp", "ts", "job_id", "custom_track", "seen_max", "lag_seconds"))

@@ -19,8 +19,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Export lines to typed rows keyed by (file_name, line_no), fields bound by position."""
+    """Export lines to typed rows keyed by (file_name, line_no), fields bound by position.
+
+    The typed fields leave through a one-row generator, so a later filter on
+    them (the upsert's key check) is not pushed down with a copy of the parse.
+    """
     fields = data_lines(lines).select("file_name", "line_no", split_fields(F.col("line")).alias("_f"))
-    return fields.select("file_name", "line_no", *[
-        strict_value(F.col("_f").getField(name), kind).alias(name) for name, kind in EXPORT_COLUMNS])
+    typed = F.struct(*[strict_value(F.col("_f").getField(name), kind).alias(name) for name, kind in EXPORT_COLUMNS])
+    return fields.select("file_name", "line_no", F.inline(F.array(typed)))
 
