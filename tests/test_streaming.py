@@ -9,8 +9,6 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from jobpulse.schemas import TOPIC_SCHEMA
-from jobpulse.sources import tables
 from jobpulse.sources.topic import TopicSource
 from jobpulse.streaming import funnel_stream as fs
 from jobpulse.streaming import live
