@@ -16,14 +16,34 @@ BOUNDED_TRIGGER = {"availableNow": True}
 WATERMARK_DELAY = "3 minutes"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+
 def start(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
-          trigger: dict | None = None, output_mode: str = "append", name: str | None = None) -> StreamingQuery:
-    """Start a query that hands every micro-batch to ``write_batch(batch, batch_id)``."""
+          trigger: dict | None = None, output_mode: str = "append", name: str | None = None,
+          rocksdb_state: bool = False) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``write_batch(batch, batch_id)``.
+
+    ``rocksdb_state`` keeps aggregation state in RocksDB (off the JVM heap), for
+    large state; the choice is recorded in the checkpoint on the first run.
+    """
     writer = (rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**(trigger or PRODUCTION_TRIGGER)))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if not rocksdb_state:
+        return writer.start()
+    spark = rows.sparkSession
+    before = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_SETTING)
+        else:
+            spark.conf.set(STATE_STORE_SETTING, before)
 
 
 def run_bounded(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,

@@ -30,3 +30,17 @@ def test_matches_statement(spark, request, tables, job, statement, loose):
     base = request.getfixturevalue(tables)
     n = assert_same_rows(job(spark, base), base, statement, loose=loose)
     assert n > 0
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_measures_sum_to_kept_events_and_keys_are_unique(spark, request, tables):
+    from pyspark.sql import functions as F
+
+    base = request.getfixturevalue(tables)
+    metrics = fj.funnel_metrics(spark, base)
+    kept = fj.clean_funnel_events(spark, base).count()
+    total = metrics.select(sum(F.coalesce(F.col(c), F.lit(0)) for c in
+                               ["clicks", "conversions", "qualified", "unqualified"]).alias("n")).agg(F.sum("n")).first()[0]
+    assert total == kept
+    keys = ["job_id", "ts", "publisher_id", "campaign_id", "group_id"]
+    assert metrics.select(keys).distinct().count() == metrics.count()

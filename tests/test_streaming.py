@@ -103,8 +103,9 @@ def _jobs(spark):
 
 
 def _rows(df):
-    return sorted((r["ts"], r["job_id"], r["clicks"], r["spend_hour"], r["conversion"], r["qualified_application"])
-                  for r in df.collect())
+    rows = [(r["ts"], r["job_id"], r["clicks"], r["spend_hour"], r["conversion"], r["qualified_application"])
+            for r in df.collect()]
+    return sorted(rows, key=lambda row: tuple((v is not None, v if v is not None else 0) for v in row))
 
 
 def test_watermark_drops_late_events_and_holds_the_tail(spark, tmp_path):
@@ -145,3 +146,18 @@ def test_restart_and_replay_write_nothing_twice(spark, tmp_path):
     whole = _rows(fs.run_funnel_stream(spark, TopicSource(location=folder, max_files_per_trigger=1), _jobs(spark),
                                        str(tmp_path / "wh2"), str(tmp_path / "cp2")))
     assert restarted == whole
+
+
+def test_rocksdb_state_gives_the_same_rows(spark, tmp_path, sf0001):
+    from jobpulse.sinks.result_table import StreamResultTable
+    from jobpulse.sources import tables
+    from jobpulse.sources.topic import topic_file
+    from jobpulse.streaming import runner
+
+    table = StreamResultTable(str(tmp_path / "result"))
+    table.create_if_absent(spark)
+    rows = fs.stream_rows(fs.watermarked_events(topic_file(sf0001).read_stream(spark)),
+                          tables.job_listing(spark, sf0001))
+    query = runner.start(rows, table.write_batch, str(tmp_path / "cp"), runner.BOUNDED_TRIGGER, rocksdb_state=True)
+    query.awaitTermination()
+    assert _rows(table.read(spark)) == _rows(fs.funnel_stream(spark, sf0001))
