@@ -44,17 +44,18 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
+    and registered with the context so ``DataFrame.checkpoint`` writes there.
     Only when neither is set, as in a local session, a fresh local folder is
-    created and registered as the checkpoint folder.
+    created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        getter = getattr(spark.sparkContext, "getCheckpointDir", None)
-        root = getter() if getter else None
+    context = spark.sparkContext
+    registered = context.getCheckpointDir() if hasattr(context, "getCheckpointDir") else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not root:
         root = tempfile.mkdtemp(prefix="jobpulse-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not registered:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
