@@ -20,7 +20,7 @@ NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z|^(NaN|[+-]?Infinity)\z"
 WHOLE_NUMBER = r"^[+-]?\d+\z"
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_NAMES])
+TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_NAMES])
 NUMERIC_COLUMNS = [n for n, t in EXPORT_COLUMNS if not isinstance(t, T.StringType)]
 
 
@@ -43,7 +43,7 @@ def strict_value(text: Column, kind: T.DataType) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's first 30 fields as text, bound by position (missing trailing fields NULL, extras ignored)."""
-    return F.from_csv(line, _TEXT_SCHEMA.simpleString(), CSV_OPTIONS)
+    return F.from_csv(line, TEXT_SCHEMA.simpleString(), CSV_OPTIONS)
 
 
 def field_count(line: Column) -> Column:

@@ -143,3 +143,20 @@ def qualified_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def unqualified_counts(spark: SparkSession, base: str) -> DataFrame:
     return funnel.type_counts(_topic_events(spark, base), UNQUALIFIED, "unqualified")
+
+
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "funnel_report",
+    "funnel_report_distinct_events",
+    "backfill_funnel_from_raw",
+    "hourly_funnel_report",
+    "parse_wire_events",
+    "clean_funnel_events",
+    "funnel_metrics",
+    "funnel_metrics_by_join",
+    "click_metrics",
+    "conversion_counts",
+    "qualified_counts",
+    "unqualified_counts",
+)

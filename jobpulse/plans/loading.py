@@ -23,7 +23,7 @@ from jobpulse.sinks.job_table import load_if_absent, read_job_table
 from jobpulse.sinks.raw_table import read_raw_table, write_quarantine, write_raw_table
 from jobpulse.sinks.topic import TopicSink
 from jobpulse.sources import tables
-from jobpulse.sources.exports import data_lines, parse_export_lines
+from jobpulse.sources.exports import data_lines, parse_export_lines, read_export_files
 
 
 EXPORT_FIELDS = 30
@@ -93,6 +93,16 @@ def ingest_csv(spark: SparkSession, base: str, target: str) -> DataFrame:
                           ["file_name", "line_no"], ["file_name", "line_no", "number"], target)
 
 
+def ingest_export_files(spark: SparkSession, csv_path: str, raw_table: DataFrame, target: str) -> DataFrame:
+    """Production ingest: read the day's export CSV files and upsert them into the raw table under ``target``.
+
+    Among rows sharing a key, the row of the greatest (file, row number) wins.
+    """
+    use_utc(spark)
+    export = read_export_files(spark, csv_path)
+    return load_raw_table(spark, raw_table, export, ["file_name", "number"], ["file_name", "number"], target)
+
+
 def ingest_tracking_csv(spark: SparkSession, base: str) -> DataFrame:
     """Parse the CSV export files and upsert their events into the raw table."""
     use_utc(spark)
@@ -144,3 +154,13 @@ def load_job_dimension(spark: SparkSession, base: str, location: str | None = No
     return read_job_table(spark, location)
 
 
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "csv_scan_typed",
+    "csv_bad_lines",
+    "raw_table_upsert",
+    "ingest_tracking_csv",
+    "publish_tracking_events",
+    "daily_tracking_load",
+    "load_job_dimension",
+)

@@ -68,3 +68,9 @@ def qualification_model(spark: SparkSession, base: str) -> DataFrame:
         F.sum("label").cast("bigint").alias("qualified"),
         F.avg("label").alias("observed_rate"),
         F.avg("p_qualified").alias("predicted_rate"))
+
+
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "qualification_model",
+)

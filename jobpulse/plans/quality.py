@@ -199,3 +199,18 @@ def topic_delivery_lag(spark: SparkSession, base: str) -> DataFrame:
                 F.count(F.when(F.col("lag_seconds") > WATERMARK_DELAY_SECONDS, F.lit(1))).alias("beyond_watermark"))
             .select("dates", "events", F.col("_q")[0].alias("p50_lag_seconds"),
                     F.col("_q")[1].alias("p99_lag_seconds"), "max_lag_seconds", "beyond_watermark"))
+
+
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "event_time_from_uuid",
+    "invalid_create_time_rows",
+    "raw_key_conflicts",
+    "event_type_profile",
+    "null_field_profile",
+    "client_clock_skew",
+    "malformed_wire_messages",
+    "duplicate_wire_payloads",
+    "late_event_audit",
+    "topic_delivery_lag",
+)

@@ -269,3 +269,30 @@ def duplicate_job_ids(spark: SparkSession, base: str) -> DataFrame:
 def job_dimension_latest(spark: SparkSession, base: str) -> DataFrame:
     """One row per job id: its most recently posted listing row."""
     return company.latest_listing(tables.job_listing(spark, base))
+
+
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "daily_company_metrics",
+    "company_spend_ranking",
+    "company_job_coverage",
+    "publisher_daily_metrics",
+    "campaign_metrics",
+    "ad_group_metrics",
+    "utm_source_metrics",
+    "campaign_publisher_cube",
+    "bid_statistics",
+    "zero_bid_clicks",
+    "publisher_share_of_spend",
+    "job_conversion_rates",
+    "top_jobs_by_spend_daily",
+    "job_spend_running_total",
+    "job_activity_span",
+    "conversion_without_click",
+    "unknown_job_events",
+    "jobs_without_events",
+    "spend_by_hour_of_day",
+    "daily_event_totals",
+    "duplicate_job_ids",
+    "job_dimension_latest",
+)

@@ -48,3 +48,11 @@ def heavy_hitter_jobs(spark: SparkSession, base: str) -> DataFrame:
     return (items.select(F.col("t.item").alias("job_id"), F.col("t.count").cast("bigint").alias("est_clicks"), "n")
             .where(F.col("est_clicks") >= F.lit(HEAVY_SHARE) * F.col("n"))
             .select("job_id", "est_clicks", (F.col("est_clicks") / F.col("n")).alias("share")))
+
+
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "bid_percentiles",
+    "approx_distinct_visitors",
+    "heavy_hitter_jobs",
+)

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobpulse.functions.csv_text import CSV_OPTIONS, split_fields, strict_value
-from jobpulse.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
+from jobpulse.functions.csv_text import TEXT_SCHEMA, CSV_OPTIONS, split_fields, strict_value
+from jobpulse.schemas import EXPORT_COLUMNS
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read export CSV files with a header and the fixed 30-column schema (bad cells NULL)."""
-    return spark.read.schema(EXPORT_SCHEMA).options(header="true", **CSV_OPTIONS).csv(path)
+    """Read export CSV files (header line skipped, blank lines ignored) with the fixed 30-column schema.
+
+    Fields are read as text and typed with the same strict rules as the line
+    parser, so a cell that is not a plain number becomes NULL rather than
+    whatever a lenient number parser makes of it. ``file_name`` is the file a
+    row came from.
+    """
+    text = spark.read.schema(TEXT_SCHEMA).options(header="true", **CSV_OPTIONS).csv(path)
+    return text.select(F.input_file_name().alias("file_name"), *[
+        strict_value(F.col(name), kind).alias(name) for name, kind in EXPORT_COLUMNS])
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

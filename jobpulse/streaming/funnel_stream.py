@@ -96,3 +96,8 @@ def stream_dedup_wire_events(spark: SparkSession, base: str) -> DataFrame:
     return table.read(spark)
 
 
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "funnel_stream",
+    "stream_dedup_wire_events",
+)

@@ -136,3 +136,12 @@ def land_wire_events(spark: SparkSession, base: str, topic: TopicSource | None =
     query = start_landing(spark, topic or topic_file(base), target, runner.BOUNDED_TRIGGER)
     query.awaitTermination()
     return read_landed(spark, target)
+
+
+# Jobs runnable by name: each takes (spark, folder holding the tables).
+JOBS = (
+    "land_wire_events",
+    "stream_click_windows",
+    "stream_job_totals",
+    "stream_unknown_jobs",
+)

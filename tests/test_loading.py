@@ -171,3 +171,21 @@ def test_job_file_read_with_inferred_types(spark, odd, tmp_path):
     jobs = read_job_file(spark, path)
     assert dict(jobs.dtypes)["id"] in ("int", "bigint")
     assert jobs.count() == tables.job_listing(spark, odd).count()
+
+
+def test_export_files_read_like_export_lines(spark, odd, tmp_path):
+    from jobpulse.sources.exports import read_export_files
+
+    lines = tables.export_lines(spark, odd).orderBy("file_name", "line_no").collect()
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, content in by_file.items():
+        (folder / name).write_text("\n".join(content) + "\n", encoding="utf-8")
+    cols = [n for n, _ in EXPORT_COLUMNS]
+    from_files = read_export_files(spark, str(folder)).select(cols)
+    from_lines = loading.csv_scan_typed(spark, odd).select(cols)
+    assert from_files.exceptAll(from_lines).count() == 0
+    assert from_lines.exceptAll(from_files).count() == 0
