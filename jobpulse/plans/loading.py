@@ -20,7 +20,7 @@ from jobpulse.functions.event_time import is_v1_uuid, uuid_event_time, wire_time
 from jobpulse.functions.wire import encode_event
 from jobpulse.operators import upsert
 from jobpulse.sinks.job_table import load_if_absent, read_job_table
-from jobpulse.sinks.raw_table import read_raw_table, write_quarantine, write_raw_table
+from jobpulse.sinks.raw_table import create_raw_table_if_absent, read_raw_table, write_quarantine, write_raw_table
 from jobpulse.sinks.topic import TopicSink
 from jobpulse.sources import tables
 from jobpulse.sources.exports import data_lines, parse_export_lines, read_export_files
@@ -75,6 +75,7 @@ def load_raw_table(spark: SparkSession, store: DataFrame, export: DataFrame, ord
                    quarantine_columns: list[str], target: str) -> DataFrame:
     """Merge an export into the raw table, quarantine unusable keys, write the merged table, read it back."""
     merged, rejected = merge_export(store, export, order)
+    create_raw_table_if_absent(spark, f"{target}/tracking")
     write_quarantine(rejected.select(*quarantine_columns, "create_time", "reason"), f"{target}/quarantine")
     write_raw_table(merged, f"{target}/tracking")
     return read_raw_table(spark, f"{target}/tracking")

@@ -17,6 +17,12 @@ from jobpulse.schemas import RAW_NAMES, RAW_SCHEMA
 PARTITION = "event_date"
 
 
+def create_raw_table_if_absent(spark: SparkSession, location: str) -> None:
+    """Create the raw table, empty and with its 29 columns, unless it already exists."""
+    (spark.createDataFrame([], STORED_SCHEMA).write.mode("ignore")
+     .partitionBy(PARTITION).parquet(location))
+
+
 def write_raw_table(rows: DataFrame, location: str) -> None:
     (rows.select(*RAW_NAMES).withColumn(PARTITION, F.to_date(uuid_event_time(F.col("create_time"))))
      .write.mode("overwrite").partitionBy(PARTITION).parquet(location))
