@@ -19,6 +19,8 @@ HLL_LG_K = 14
 # Heavy hitters: jobs with at least this share of all clicks.
 HEAVY_SHARE = 0.01
 # Frequent-items sketch: items returned, and items tracked (count error about 3.5 / tracked of all clicks).
+# Returning 200 items never cuts a qualifying job: at most 100 jobs can hold 1% of the clicks each, and a
+# job whose estimate reaches the 1% bar cannot rank below 200 estimates that each exceed 0.9% of all clicks.
 TOP_ITEMS = 200
 TRACKED_ITEMS = 10_000
 
