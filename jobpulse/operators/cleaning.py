@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from jobpulse.functions.event_time import parse_wire_time, uuid_event_time
+from jobpulse.functions.event_time import is_v1_uuid, parse_wire_time, uuid_event_time
 from jobpulse.functions.wire import is_json_object, message_text, parse_message, typed_fields
 from jobpulse.schemas import CLICK, FUNNEL_TYPES
 
@@ -52,10 +52,14 @@ def parse_wire_events(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).select("partition", "offset", "timestamp", *EVENT_COLUMNS)
 
 
-def keep_funnel_events(events: DataFrame) -> DataFrame:
-    """Drop unusable events and keep the four funnel types (exact match)."""
-    return events.where(F.col("job_id").isNotNull() & F.col("ts").isNotNull()
-                        & F.col("custom_track").isin(*FUNNEL_TYPES))
+def keep_funnel_events(events: DataFrame, check_ts: bool = True) -> DataFrame:
+    """Drop unusable events and keep the four funnel types (exact match).
+
+    ``check_ts=False`` skips the event-time check when the caller has already
+    guaranteed it (raw-table events keyed by a valid version-1 UUID).
+    """
+    keep = F.col("job_id").isNotNull() & F.col("custom_track").isin(*FUNNEL_TYPES)
+    return events.where(keep & F.col("ts").isNotNull() if check_ts else keep)
 
 
 def fill_funnel_events(events: DataFrame) -> DataFrame:
@@ -80,16 +84,16 @@ def clean_funnel_events(messages: DataFrame) -> DataFrame:
 def store_funnel_events(store: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw-table rows to clean funnel events, with event time taken from the create_time key.
 
-    Rows whose key is not a version-1 UUID are dropped; the client's ``ts``
-    text is ignored. ``free_bid`` records whether a click's original bid was
+    Rows whose key is not a version-1 UUID are dropped first (the key's shape
+    guarantees an event time); the client's ``ts`` text is ignored. ``free_bid`` records whether a click's original bid was
     NULL, NaN or 0, before the fill. Extra raw columns named in ``keep`` are
     carried along (Catalyst prunes whatever a report does not use).
     """
     bid = F.col("bid")
-    events = store.select(
+    events = store.where(is_v1_uuid(F.col("create_time"))).select(
         uuid_event_time(F.col("create_time")).alias("ts"),
         "job_id", "custom_track", "bid", "campaign_id", "group_id", "publisher_id",
         (bid.isNull() | F.isnan(bid) | (bid == F.lit(0.0))).alias("free_bid"),
         *keep,
     )
-    return fill_funnel_events(keep_funnel_events(events))
+    return fill_funnel_events(keep_funnel_events(events, check_ts=False))
