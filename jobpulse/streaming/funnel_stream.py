@@ -34,12 +34,15 @@ def stream_rows(events: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def start_funnel_stream(spark: SparkSession, topic: TopicSource, job_file: DataFrame, warehouse: str,
-                        checkpoint: str, trigger: dict | None = None, flush: bool = True):
+                        checkpoint: str, trigger: dict | None = None, flush: bool = True,
+                        state_partitions: int | None = None):
     """Start the job: create the result table, load the job table once, stream the topic into the result.
 
     With ``flush=False`` the query runs no data-less batches: it only processes
     arriving data, so a run that is stopped and later resumed goes through the
     same batches, watermarks and late-event cuts as one that never stopped.
+    ``state_partitions`` sets the aggregation's state partitions on the first
+    run (the checkpoint keeps that number from then on).
     """
     use_utc(spark)
     table = StreamResultTable(f"{warehouse}/result")
@@ -47,7 +50,7 @@ def start_funnel_stream(spark: SparkSession, topic: TopicSource, job_file: DataF
     load_if_absent(job_file, f"{warehouse}/job")
     jobs = read_job_table(spark, f"{warehouse}/job")
     rows = stream_rows(watermarked_events(topic.read_stream(spark)), jobs)
-    with runner.no_data_batches(spark, flush):
+    with runner.no_data_batches(spark, flush, state_partitions):
         query = runner.start(rows, table.write_batch, checkpoint, trigger)
     return query, table
 

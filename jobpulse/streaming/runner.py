@@ -32,18 +32,9 @@ def start(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkp
               .option("checkpointLocation", checkpoint).trigger(**(trigger or PRODUCTION_TRIGGER)))
     if name:
         writer = writer.queryName(name)
-    if not rocksdb_state:
+    settings = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE} if rocksdb_state else {}
+    with session_settings(rows.sparkSession, settings):
         return writer.start()
-    spark = rows.sparkSession
-    before = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE_SETTING)
-        else:
-            spark.conf.set(STATE_STORE_SETTING, before)
 
 
 def run_bounded(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
@@ -59,11 +50,28 @@ NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @contextmanager
-def no_data_batches(spark: SparkSession, enabled: bool) -> Iterator[None]:
-    """Start queries inside this block with data-less batches on or off (a query keeps the setting it started with)."""
-    before = spark.conf.get(NO_DATA_BATCHES, "true")
-    spark.conf.set(NO_DATA_BATCHES, "true" if enabled else "false")
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply settings while queries inside this block start (a query keeps the settings it started with)."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(NO_DATA_BATCHES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def no_data_batches(spark: SparkSession, enabled: bool, state_partitions: int | None = None):
+    """Start queries with data-less batches on or off and, on a first run, a chosen number of state partitions.
+
+    The state partition count is written into the checkpoint by the first run
+    and kept by every restart; size it for the key volume the job will reach.
+    """
+    settings = {NO_DATA_BATCHES: "true" if enabled else "false"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return session_settings(spark, settings)
