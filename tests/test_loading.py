@@ -189,3 +189,16 @@ def test_export_files_read_like_export_lines(spark, odd, tmp_path):
     from_lines = loading.csv_scan_typed(spark, odd).select(cols)
     assert from_files.exceptAll(from_lines).count() == 0
     assert from_lines.exceptAll(from_files).count() == 0
+
+
+def test_ingest_from_files_matches_ingest_from_lines(spark, odd, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    by_file = {}
+    for r in tables.export_lines(spark, odd).orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, content in by_file.items():
+        (folder / name).write_text("\n".join(content) + "\n", encoding="utf-8")
+    from_files = loading.ingest_export_files(spark, str(folder), tables.raw_events(spark, odd), str(tmp_path / "raw"))
+    from_lines = loading.ingest_tracking_csv(spark, odd)
+    assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
