@@ -8,6 +8,11 @@ The funnel is written in its literal form, four per-type aggregates merged by
 full outer joins, so it checks the fused Spark aggregate independently.
 """
 
+def round_half_up_2(expr: str) -> str:
+    """SQL rounding a double to 2 places half-up on its shortest decimal text, as Spark's round does."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)"
+
+
 # Topic messages decoded: UTF-8 text, JSON object check, each field typed by its JSON type.
 _WIRE_TEXT_CTE = """
 wire_text AS (
@@ -100,7 +105,7 @@ def _join_form(events: str) -> str:
     grain = "job_id, ts, publisher_id, campaign_id, group_id"
     return f"""
 clicks AS (
-  SELECT {grain}, round(avg(bid), 2) AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour
+  SELECT {grain}, {round_half_up_2('avg(bid)')} AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour
   FROM {events} WHERE custom_track = 'click' GROUP BY {grain}
 ),
 conversions AS (SELECT {grain}, count(*) AS conversions FROM {events} WHERE custom_track = 'conversion' GROUP BY {grain}),
@@ -145,9 +150,9 @@ SELECT "partition", "offset", "timestamp", ts, job_id, custom_track, bid, campai
 FROM wire_events
 """
 
-CLICK_METRICS_SQL = "WITH " + WIRE_EVENTS_CTE + """
+CLICK_METRICS_SQL = "WITH " + WIRE_EVENTS_CTE + f"""
 SELECT job_id, ts, CAST(ts AS DATE) AS date, hour(ts) AS hour, publisher_id, campaign_id, group_id,
-  round(avg(bid), 2) AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour
+  {round_half_up_2('avg(bid)')} AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour
 FROM clean_events WHERE custom_track = 'click'
 GROUP BY job_id, ts, publisher_id, campaign_id, group_id
 """
@@ -171,10 +176,10 @@ _DISTINCT_MESSAGES = """(SELECT value, 0 AS "partition", 0 AS "offset", NULL::TI
 FUNNEL_REPORT_DISTINCT_EVENTS_SQL = ("WITH " + wire_events_cte(_DISTINCT_MESSAGES) + ","
                                      + _join_form("clean_events") + _RESULT_SELECT)
 
-HOURLY_FUNNEL_SQL = "WITH " + STORE_EVENTS_CTE + """,
+HOURLY_FUNNEL_SQL = "WITH " + STORE_EVENTS_CTE + f""",
 hourly AS (
   SELECT job_id, date_trunc('hour', ts) AS hour_start, publisher_id, campaign_id, group_id,
-    round(avg(bid) FILTER (WHERE custom_track = 'click'), 2) AS bid_set,
+    {round_half_up_2("avg(bid) FILTER (WHERE custom_track = 'click')")} AS bid_set,
     sum(CASE WHEN custom_track = 'click' THEN 1 END) AS clicks,
     sum(CASE WHEN custom_track = 'click' THEN bid END) AS spend_hour,
     sum(CASE WHEN custom_track = 'conversion' THEN 1 END) AS conversion,
