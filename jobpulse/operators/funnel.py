@@ -111,21 +111,23 @@ def shape_result(facts: DataFrame, source_tag: str = SOURCE_TAG) -> DataFrame:
     ).select(*RESULT_NAMES)
 
 
-def grain_sql(events: DataFrame, kind: str, measures: str) -> DataFrame:
-    """One per-type aggregate in SQL over the events DataFrame (bound as a query parameter, no shared view name)."""
-    spark = events.sparkSession
-    return spark.sql(
-        "SELECT job_id, ts, date(ts) AS date, hour(ts) AS hour, publisher_id, campaign_id, group_id, "
-        f"{measures} FROM {{events}} WHERE custom_track = :kind "
-        "GROUP BY job_id, ts, date(ts), hour(ts), publisher_id, campaign_id, group_id",
-        args={"kind": kind}, events=events)
+def grain_sql(events: DataFrame, kind: str, measures: dict[str, str]) -> DataFrame:
+    """One per-type aggregate as a SQL statement over the events DataFrame.
+
+    The DataFrame is bound as a statement parameter rather than a shared view
+    name, so concurrent jobs cannot overwrite each other's views.
+    """
+    selected = ", ".join(GRAIN + [f"{expr} AS {name}" for name, expr in measures.items()])
+    statement = f"SELECT {selected} FROM {{events}} WHERE custom_track = :kind GROUP BY ALL"
+    out = events.sparkSession.sql(statement, args={"kind": kind}, events=events)
+    return with_calendar(out).select(*GRAIN[:2], *CALENDAR, *GRAIN[2:], *measures)
 
 
 def type_metrics_sql(events: DataFrame) -> list[DataFrame]:
-    """The four per-type aggregates written as SQL statements, in the order the merge joins them."""
+    """The four per-type aggregates as SQL statements, in the order the merge joins them."""
     return [
-        grain_sql(events, CLICK, "ROUND(avg(bid), 2) AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour"),
-        grain_sql(events, CONVERSION, "count(*) AS conversions"),
-        grain_sql(events, QUALIFIED, "count(*) AS qualified"),
-        grain_sql(events, UNQUALIFIED, "count(*) AS unqualified"),
+        grain_sql(events, CLICK, {"bid_set": "round(avg(bid), 2)", "clicks": "count(*)", "spend_hour": "sum(bid)"}),
+        grain_sql(events, CONVERSION, {"conversions": "count(*)"}),
+        grain_sql(events, QUALIFIED, {"qualified": "count(*)"}),
+        grain_sql(events, UNQUALIFIED, {"unqualified": "count(*)"}),
     ]
