@@ -34,22 +34,26 @@ def key_fault(key: Column) -> Column:
             .when(~key.rlike(V1_UUID), F.lit("wrong_version")))
 
 
-def uuid_ticks(key: Column) -> Column:
-    """The 60-bit timestamp of a version-1 UUID as BIGINT ticks; NULL for any other key."""
+def uuid_ticks(key: Column, validate: bool = True) -> Column:
+    """The 60-bit timestamp of a version-1 UUID as BIGINT ticks; NULL for any other key.
+
+    ``validate=False`` skips the shape check for keys already filtered with ``is_v1_uuid``.
+    """
     hex_time = F.concat(F.substring(key, 16, 3), F.substring(key, 10, 4), F.substring(key, 1, 8))
-    return F.when(is_v1_uuid(key), F.conv(hex_time, 16, 10).cast("bigint"))
+    ticks = F.conv(hex_time, 16, 10).cast("bigint")
+    return F.when(is_v1_uuid(key), ticks) if validate else ticks
 
 
-def uuid_epoch_seconds(key: Column) -> Column:
+def uuid_epoch_seconds(key: Column, validate: bool = True) -> Column:
     """Unix seconds of a version-1 UUID, floored (not truncated) before 1970; exact in integers."""
-    ticks = uuid_ticks(key) - F.lit(GREGORIAN_EPOCH_TICKS)
+    ticks = uuid_ticks(key, validate) - F.lit(GREGORIAN_EPOCH_TICKS)
     whole = ticks - F.pmod(ticks, F.lit(TICKS_PER_SECOND))
     return F.round(whole / F.lit(TICKS_PER_SECOND)).cast("bigint")
 
 
-def uuid_event_time(key: Column) -> Column:
+def uuid_event_time(key: Column, validate: bool = True) -> Column:
     """Event time of a version-1 UUID key as a TIMESTAMP floored to the second."""
-    return F.timestamp_seconds(uuid_epoch_seconds(key))
+    return F.timestamp_seconds(uuid_epoch_seconds(key, validate))
 
 
 def wire_time_text(ts: Column) -> Column:

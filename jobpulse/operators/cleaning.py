@@ -91,7 +91,7 @@ def store_funnel_events(store: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """
     bid = F.col("bid")
     events = store.where(is_v1_uuid(F.col("create_time"))).select(
-        uuid_event_time(F.col("create_time")).alias("ts"),
+        uuid_event_time(F.col("create_time"), validate=False).alias("ts"),
         "job_id", "custom_track", "bid", "campaign_id", "group_id", "publisher_id",
         (bid.isNull() | F.isnan(bid) | (bid == F.lit(0.0))).alias("free_bid"),
         *keep,

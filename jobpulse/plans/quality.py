@@ -102,7 +102,7 @@ def client_clock_skew(spark: SparkSession, base: str) -> DataFrame:
     """Per day of key time: how far the client's clock text strays from the event time in the key."""
     use_utc(spark)
     store = tables.raw_events(spark, base).where(is_v1_uuid(F.col("create_time")))
-    event_time = uuid_event_time(F.col("create_time"))
+    event_time = uuid_event_time(F.col("create_time"), validate=False)
     client = parse_wire_time(F.col("ts"))
     skew = F.abs(F.unix_seconds(client) - F.unix_seconds(event_time))
     return (store.select(F.to_date(event_time).alias("dates"), skew.alias("_skew"))
