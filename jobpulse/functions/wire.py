@@ -17,8 +17,14 @@ CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = ", ".join([f"{name} variant" for name in WIRE_FIELDS] + [f"{CORRUPT} string"])
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
 
-# schema_of_variant names of JSON numbers: integers, decimals and doubles (NaN and Infinity included).
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# schema_of_variant names of JSON numbers: integers and doubles (NaN and Infinity included), and
+# decimals, which carry their precision ("DECIMAL(3,2)").
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+_DECIMAL_PREFIX = "DECIMAL"
+
+
+def _is_number_type(kind: Column) -> Column:
+    return kind.isin(*_NUMBER_TYPES) | kind.startswith(_DECIMAL_PREFIX)
 
 
 def message_text(value: Column) -> Column:
@@ -42,15 +48,14 @@ def json_kind(field: Column) -> Column:
     kind = F.schema_of_variant(field)
     return (F.when(field.isNull(), F.lit("absent"))
             .when(kind == F.lit("VOID"), F.lit("null"))
-            .when(kind.rlike(_NUMBER_TYPE), F.lit("number"))
+            .when(_is_number_type(kind), F.lit("number"))
             .when(kind == F.lit("STRING"), F.lit("string"))
             .otherwise(F.lit("other")))
 
 
 def number_value(field: Column) -> Column:
     """A JSON number as DOUBLE (NaN allowed); NULL for strings, null, absent or other JSON."""
-    return F.when(F.schema_of_variant(field).rlike(_NUMBER_TYPE),
-                  F.try_variant_get(field, "$", "double"))
+    return F.when(_is_number_type(F.schema_of_variant(field)), F.try_variant_get(field, "$", "double"))
 
 
 def text_value(field: Column) -> Column:
