@@ -1,10 +1,15 @@
 """The seven-field JSON event message: decoding, typing and encoding.
 
-Each field is parsed as a VARIANT so that the JSON type of every value is
-known: a number becomes a DOUBLE (the NaN and Infinity tokens included), a
-string stays text, and anything else (a quoted number, an object, JSON null,
-an absent key) is NULL. One parse per message also reports whether the
-payload was a JSON object at all, through Spark's corrupt-record column.
+The wire types are strict: a JSON number becomes a DOUBLE (the NaN and
+Infinity tokens included), a JSON string stays text, and anything else (a
+quoted number, an object, JSON null, an absent key) is NULL.
+
+Two parses serve that. The fast one reads the fields straight into their
+Spark types; it is right for nearly every message. Its reader also accepts the
+strings "NaN" and "Infinity" as numbers and renders a non-string event type as
+its JSON text, so the few values that could be either are settled by a second
+parse into VARIANT fields, whose JSON types are known. That parse sits inside
+the branch for those values only, so ordinary messages are parsed once.
 """
 
 from __future__ import annotations
@@ -15,7 +20,12 @@ from jobpulse.schemas import WIRE_FIELDS, WIRE_TEXT
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = ", ".join([f"{name} variant" for name in WIRE_FIELDS] + [f"{CORRUPT} string"])
+_TYPED_SCHEMA = ", ".join([f"{name} {'string' if name in WIRE_TEXT else 'double'}" for name in WIRE_FIELDS]
+                          + [f"{CORRUPT} string"])
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+# Typed event-type text that may stand for a non-string JSON value (number, object, array, true, false,
+# NaN, Infinity); such values are checked against the VARIANT parse.
+_MAYBE_NOT_STRING = r"^[-+0-9{\[tfNI]"
 
 # schema_of_variant names of JSON numbers: integers and doubles (NaN and Infinity included), and
 # decimals, which carry their precision ("DECIMAL(3,2)").
@@ -37,6 +47,39 @@ def parse_message(text: Column) -> Column:
     return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
+def parse_typed(text: Column) -> Column:
+    """Parse message text straight into the wire types (see the module notes for its few ambiguities)."""
+    return F.from_json(text, _TYPED_SCHEMA, _PARSE_OPTIONS)
+
+
+def decoded_fields(text: Column, typed: Column) -> list[Column]:
+    """``is_object`` and the seven strictly typed fields from the typed parse, settling doubtful values.
+
+    A numeric field that reads NaN or Infinity, an event type that may be
+    non-string JSON, and an all-NULL record flagged as corrupt are re-read from
+    the VARIANT parse of the same text; nothing else is.
+    """
+    exact = parse_message(text)
+    fields = []
+    for name in WIRE_FIELDS:
+        value = typed.getField(name)
+        if name in WIRE_TEXT:
+            if name == "custom_track":
+                value = F.when(value.rlike(_MAYBE_NOT_STRING), text_value(exact.getField(name))).otherwise(value)
+        else:
+            doubtful = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+            value = F.when(doubtful, number_value(exact.getField(name))).otherwise(value)
+        fields.append(value.alias(name))
+    any_field = F.lit(False)
+    for name in WIRE_FIELDS:
+        any_field = any_field | typed.getField(name).isNotNull()
+    usable = text.isNotNull() & (F.trim(text) != F.lit("")) & typed.isNotNull()
+    is_object = (F.when(~usable, F.lit(False))
+                 .when(typed.getField(CORRUPT).isNull() | any_field, F.lit(True))
+                 .otherwise(is_json_object(text, exact)))
+    return [is_object.alias("is_object")] + fields
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is a JSON object (possibly empty); False for NULL, blank or any other JSON."""
     return (text.isNotNull() & (F.trim(text) != F.lit(""))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from jobpulse.functions.event_time import is_v1_uuid, parse_wire_time, uuid_event_time
-from jobpulse.functions.wire import is_json_object, message_text, parse_message, typed_fields
+from jobpulse.functions.wire import decoded_fields, message_text, parse_typed
 from jobpulse.schemas import CLICK, FUNNEL_TYPES
 
 EVENT_COLUMNS = ["ts", "job_id", "custom_track", "bid", "campaign_id", "group_id", "publisher_id"]
@@ -29,7 +29,8 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     """Parse every message once into the seven typed fields, keeping the named columns.
 
     Adds ``is_object`` (the payload was a JSON object), ``ts_text`` (the wire
-    ts as sent, when it was a JSON string) and ``ts`` (its strict parse).
+    ts as text; a non-string ts shows as its JSON text, which never parses) and
+    ``ts`` (its strict parse).
 
     The typed fields leave through a one-row generator. Filters on them (the
     funnel's cleaning) therefore stay above it: predicate pushdown would
@@ -37,13 +38,9 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     filter reads, and parse every message several times.
     """
     text = message_text(F.col("value"))
-    parsed = messages.select(*keep, text.alias("_text")).withColumn("_doc", parse_message(F.col("_text")))
-    fields = typed_fields(F.col("_doc"))
-    decoded = F.struct(
-        is_json_object(F.col("_text"), F.col("_doc")).alias("is_object"),
-        fields[0].alias("ts_text"), *fields[1:],
-        parse_wire_time(fields[0]).alias("ts"),
-    )
+    parsed = messages.select(*keep, text.alias("_text")).withColumn("_typed", parse_typed(F.col("_text")))
+    is_object, ts_text, *fields = decoded_fields(F.col("_text"), F.col("_typed"))
+    decoded = F.struct(is_object, ts_text.alias("ts_text"), *fields, parse_wire_time(ts_text).alias("ts"))
     return parsed.select(*keep, F.inline(F.array(decoded)))
 
 

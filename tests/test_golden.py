@@ -142,3 +142,30 @@ def test_wire_parsing_vectors(spark):
     for row, (_, job, bid, kind) in zip(parsed, PAYLOADS):
         assert same(row["job_id"], job) and same(row["bid"], bid) and row["custom_track"] == kind, row
     assert parsed[5]["ts"] == dt.datetime(2024, 1, 1, 10, 0) and parsed[6]["ts"] is None
+
+
+# made-up payloads for the parser's doubtful cases
+DOUBTFUL = [
+    (b'{"bid":"Infinity","job_id":1}', True, 1.0, None, None),
+    (b'{"bid":Infinity,"job_id":-Infinity}', True, float("-inf"), float("inf"), None),
+    (b'{"custom_track":{"a":1},"job_id":2}', True, 2.0, None, None),
+    (b'{"custom_track":true}', True, None, None, None),
+    (b'{"custom_track":-5}', True, None, None, None),
+    (b'{"custom_track":"5"}', True, None, None, "5"),
+    (b'{"custom_track":"NaN"}', True, None, None, "NaN"),
+    (b'{"custom_track":"true"}', True, None, None, "true"),
+    (b'{"job_id":"x"}', True, None, None, None),
+    (b'{}', True, None, None, None),
+    (b'[{"job_id":1}]', False, None, None, None),
+    (b'"str"', False, None, None, None),
+    (b'   ', False, None, None, None),
+    (b'12', False, None, None, None),
+]
+
+
+def test_doubtful_values_are_settled_exactly(spark):
+    data = [(None, p, "users_created", 0, i, dt.datetime(2024, 1, 2), 0) for i, (p, *_) in enumerate(DOUBTFUL)]
+    rows = cleaning.decode_messages(spark.createDataFrame(data, TOPIC_SCHEMA)).orderBy("offset").collect()
+    for row, (payload, is_object, job, bid, kind) in zip(rows, DOUBTFUL):
+        assert row["is_object"] is is_object, payload
+        assert row["job_id"] == job and row["bid"] == bid and row["custom_track"] == kind, payload

@@ -23,7 +23,10 @@ def test_batch_funnel_parses_once_and_shuffles_once(spark, sf001):
     rows = funnel_jobs.report_from_messages(topic_file(sf001).read(spark), tables.job_listing(spark, sf001))
     plan = plan_text(rows, "simple")
     assert plan.count("topic_messages.parquet") == 1
-    assert plan.count("from_json(") == 1
+    assert plan.count("StructField(job_id,DoubleType,true)") == 1      # the typed parse, once per message
+    for line in plan.splitlines():
+        if "Filter" in line or "DataFilters" in line:
+            assert "from_json" not in line                              # never copied into a filter
     assert plan.count("Exchange hashpartitioning") == 1
     assert not any(node in plan for node in PYTHON_NODES)
 
