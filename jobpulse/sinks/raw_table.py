@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from jobpulse.functions.event_time import uuid_event_time
+from jobpulse.operators.ordering import slice_count
 from jobpulse.schemas import RAW_NAMES, RAW_SCHEMA
 
 PARTITION = "event_date"
@@ -24,7 +25,15 @@ def create_raw_table_if_absent(spark: SparkSession, location: str) -> None:
 
 
 def write_raw_table(rows: DataFrame, location: str) -> None:
-    (rows.select(*RAW_NAMES).withColumn(PARTITION, F.to_date(uuid_event_time(F.col("create_time"))))
+    """Write the table partitioned by event date, rows range-clustered by (date, key) first.
+
+    Stored rows are not in time order, so without clustering every task would
+    write a file into every date it touches (tasks x dates small files). Range
+    clustering gives each task a contiguous, balanced slice of dates and keys,
+    so the table gets about one file per task plus one per date boundary.
+    """
+    dated = rows.select(*RAW_NAMES).withColumn(PARTITION, F.to_date(uuid_event_time(F.col("create_time"))))
+    (dated.repartitionByRange(slice_count(dated), PARTITION, "create_time")
      .write.mode("overwrite").partitionBy(PARTITION).parquet(location))
 
 
