@@ -50,8 +50,8 @@ def start_funnel_stream(spark: SparkSession, topic: TopicSource, job_file: DataF
     load_if_absent(job_file, f"{warehouse}/job")
     jobs = read_job_table(spark, f"{warehouse}/job")
     rows = stream_rows(watermarked_events(topic.read_stream(spark)), jobs)
-    with runner.no_data_batches(spark, flush, state_partitions):
-        query = runner.start(rows, table.write_batch, checkpoint, trigger)
+    query = runner.start(rows, table.write_batch, checkpoint, trigger, state_partitions=state_partitions,
+                         flush=flush)
     return query, table
 
 

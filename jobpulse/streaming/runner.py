@@ -18,22 +18,36 @@ WATERMARK_DELAY = "3 minutes"
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
           trigger: dict | None = None, output_mode: str = "append", name: str | None = None,
-          rocksdb_state: bool = False) -> StreamingQuery:
+          rocksdb_state: bool = False, state_partitions: int | None = None, flush: bool = True) -> StreamingQuery:
     """Start a query that hands every micro-batch to ``write_batch(batch, batch_id)``.
 
-    ``rocksdb_state`` keeps aggregation state in RocksDB (off the JVM heap), for
-    large state; the choice is recorded in the checkpoint on the first run.
+    Settings a query keeps from its start:
+
+    - ``state_partitions``: state partitions of a first run (the checkpoint
+      keeps the number for every restart); by default one per core of the
+      cluster rather than the fixed shuffle default.
+    - ``rocksdb_state``: keep aggregation state in RocksDB, off the JVM heap.
+    - ``flush=False``: run no data-less batches, so a run that stops and later
+      resumes goes through the same batches as one that never stopped.
     """
+    spark = rows.sparkSession
+    settings = {
+        SHUFFLE_PARTITIONS: str(state_partitions or spark.sparkContext.defaultParallelism),
+        NO_DATA_BATCHES: "true" if flush else "false",
+    }
+    if rocksdb_state:
+        settings[STATE_STORE_SETTING] = ROCKSDB_STATE_STORE
     writer = (rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**(trigger or PRODUCTION_TRIGGER)))
     if name:
         writer = writer.queryName(name)
-    settings = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE} if rocksdb_state else {}
-    with session_settings(rows.sparkSession, settings):
+    with session_settings(spark, settings):
         return writer.start()
 
 
@@ -46,9 +60,6 @@ def run_bounded(rows: DataFrame, write_batch: Callable[[DataFrame, int], None],
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Apply settings while queries inside this block start (a query keeps the settings it started with)."""
@@ -63,15 +74,3 @@ def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def no_data_batches(spark: SparkSession, enabled: bool, state_partitions: int | None = None):
-    """Start queries with data-less batches on or off and, on a first run, a chosen number of state partitions.
-
-    The state partition count is written into the checkpoint by the first run
-    and kept by every restart; size it for the key volume the job will reach.
-    """
-    settings = {NO_DATA_BATCHES: "true" if enabled else "false"}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    return session_settings(spark, settings)
