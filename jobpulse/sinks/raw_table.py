@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from jobpulse.functions.event_time import uuid_event_time
-from jobpulse.operators.ordering import slice_count
 from jobpulse.schemas import RAW_NAMES, RAW_SCHEMA
 
 PARTITION = "event_date"
@@ -25,19 +24,16 @@ def create_raw_table_if_absent(spark: SparkSession, location: str) -> None:
 
 
 def write_raw_table(rows: DataFrame, location: str) -> None:
-    """Write the table partitioned by event date, rows range-clustered by (date, key) first.
+    """Write the table partitioned by event date, rebalanced by date first.
 
-    Stored rows are not in time order, so without clustering every task would
-    write a file into every date it touches (tasks x dates small files). Range
-    clustering gives each task a contiguous, balanced slice of dates and keys,
-    so the table gets about one file per task plus one per date boundary.
+    Stored rows are not in time order, so without a shuffle every task would
+    write a file into every date it touches (tasks x dates small files). The
+    rebalance hint groups rows by date and lets adaptive execution split a
+    heavy date into advisory-size pieces and merge light ones, so each date
+    gets a few right-sized files and no task holds a whole hot date.
     """
     dated = rows.select(*RAW_NAMES).withColumn(PARTITION, F.to_date(uuid_event_time(F.col("create_time"))))
-    (dated.repartitionByRange(slice_count(dated), PARTITION, "create_time")
-     .write.mode("overwrite").partitionBy(PARTITION).parquet(location))
-
-
-STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(PARTITION, T.DateType(), True)])
+    dated.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(location)
 
 
 def read_raw_table(spark: SparkSession, location: str) -> DataFrame:
