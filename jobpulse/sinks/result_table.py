@@ -93,3 +93,19 @@ def write_batch_partition(rows: DataFrame, location: str, batch_id: int, partiti
     (rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, BATCH_COLUMN).parquet(location))
+
+
+def with_batch_column(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
+
+
+def create_batched_if_absent(spark: SparkSession, location: str, schema: T.StructType,
+                             partition_by: tuple[str, ...] = ()) -> None:
+    """Create an empty batch-partitioned table with ``schema`` unless it exists."""
+    (spark.createDataFrame([], with_batch_column(schema)).write.mode("ignore")
+     .partitionBy(*partition_by, BATCH_COLUMN).parquet(location))
+
+
+def read_batched(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """All rows of a batch-partitioned table, without the batch column."""
+    return spark.read.schema(with_batch_column(schema)).parquet(location).select(*schema.fieldNames())

@@ -2,27 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from jobpulse.config import run_folder, use_utc
 from jobpulse.operators import cleaning
 from jobpulse.schemas import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
-from jobpulse.sinks.result_table import BATCH_COLUMN, write_batch_partition
+from jobpulse.sinks.result_table import (BATCH_COLUMN, create_batched_if_absent, read_batched,
+                                         with_batch_column, write_batch_partition)
 from jobpulse.sources import tables
 from jobpulse.sources.topic import TopicSource, topic_file
 from jobpulse.streaming import runner
 
 WINDOW = "5 minutes"
 
+WINDOWS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("publisher_id", T.DoubleType()), T.StructField("clicks", T.LongType()),
+    T.StructField("spend", T.DoubleType()),
+])
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("job_id", T.DoubleType()), T.StructField("clicks", T.LongType()),
+    T.StructField("spend", T.DoubleType()), T.StructField("conversions", T.LongType()),
+    T.StructField("qualified", T.LongType()), T.StructField("unqualified", T.LongType()),
+    T.StructField("last_ts", T.TimestampType()),
+])
+ALERTS_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("job_id", T.DoubleType()),
+    T.StructField("custom_track", T.StringType()), T.StructField("publisher_id", T.DoubleType()),
+])
+LANDED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("dates", T.DateType()), T.StructField("job_id", T.DoubleType()),
+    T.StructField("custom_track", T.StringType()), T.StructField("bid", T.DoubleType()),
+    T.StructField("campaign_id", T.DoubleType()), T.StructField("group_id", T.DoubleType()),
+    T.StructField("publisher_id", T.DoubleType()),
+])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 
 def _n(kind: str):
     return F.count(F.when(F.col("custom_track") == F.lit(kind), F.lit(1)))
 
 
-def _read_batches(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(location).select(*columns)
-
-
 # ---------------------------------------------------------------- click windows
 
 def click_windows(messages: DataFrame) -> DataFrame:
@@ -41,12 +67,19 @@ def click_windows(messages: DataFrame) -> DataFrame:
                     "publisher_id", "clicks", "spend"))
 
 
-def stream_click_windows(spark: SparkSession, base: str, topic: TopicSource | None = None) -> DataFrame:
+def run_click_windows(spark: SparkSession, topic: TopicSource, target: str, flush: bool = True) -> DataFrame:
+    """Run (or resume) the click-window stream into ``target``; returns the windows emitted so far."""
     use_utc(spark)
-    folder = run_folder(spark, "click-windows")
-    rows = click_windows((topic or topic_file(base)).read_stream(spark))
-    runner.run_bounded(rows, lambda df, i: write_batch_partition(df, f"{folder}/out", i), f"{folder}/checkpoint")
-    return _read_batches(spark, f"{folder}/out", ["window_start", "window_end", "publisher_id", "clicks", "spend"])
+    create_batched_if_absent(spark, f"{target}/out", WINDOWS_SCHEMA)
+    rows = click_windows(topic.read_stream(spark))
+    runner.run_bounded(rows, lambda df, i: write_batch_partition(df, f"{target}/out", i), f"{target}/checkpoint",
+                       flush=flush)
+    return read_batched(spark, f"{target}/out", WINDOWS_SCHEMA)
+
+
+def stream_click_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks and spend per publisher in 5-minute windows, each emitted once after the watermark."""
+    return run_click_windows(spark, topic_file(base), run_folder(spark, "click-windows"))
 
 
 # ---------------------------------------------------------------- running job totals
@@ -67,21 +100,27 @@ def write_dashboard(batch: DataFrame, batch_id: int, location: str) -> None:
 
 
 def read_dashboard(spark: SparkSession, location: str) -> DataFrame:
-    versions = spark.read.parquet(location)
+    versions = spark.read.schema(with_batch_column(TOTALS_SCHEMA)).parquet(location)
     newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
     return versions.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 
 
-def stream_job_totals(spark: SparkSession, base: str, topic: TopicSource | None = None) -> DataFrame:
+def run_job_totals(spark: SparkSession, topic: TopicSource, target: str) -> DataFrame:
+    """Run (or resume) the running-totals stream into ``target``; returns the newest dashboard."""
     use_utc(spark)
-    folder = run_folder(spark, "job-totals")
-    rows = job_totals((topic or topic_file(base)).read_stream(spark))
-    runner.run_bounded(rows, lambda df, i: write_dashboard(df, i, f"{folder}/dashboard"),
-                       f"{folder}/checkpoint", output_mode="complete")
-    return read_dashboard(spark, f"{folder}/dashboard").select(
+    create_batched_if_absent(spark, f"{target}/dashboard", TOTALS_SCHEMA)
+    rows = job_totals(topic.read_stream(spark))
+    runner.run_bounded(rows, lambda df, i: write_dashboard(df, i, f"{target}/dashboard"),
+                       f"{target}/checkpoint", output_mode="complete")
+    return read_dashboard(spark, f"{target}/dashboard").select(
         "job_id", "clicks", "spend", "conversions", "qualified", "unqualified", "last_ts")
 
 
+def stream_job_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Running funnel totals per job from the topic, refreshed every trigger."""
+    return run_job_totals(spark, topic_file(base), run_folder(spark, "job-totals"))
+
+
 # ---------------------------------------------------------------- unknown jobs
 
 def unknown_job_alerts(messages: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -92,13 +131,18 @@ def unknown_job_alerts(messages: DataFrame, jobs: DataFrame) -> DataFrame:
             .select("partition", "offset", "ts", "job_id", "custom_track", "publisher_id"))
 
 
-def stream_unknown_jobs(spark: SparkSession, base: str, topic: TopicSource | None = None) -> DataFrame:
+def run_unknown_jobs(spark: SparkSession, topic: TopicSource, jobs: DataFrame, target: str) -> DataFrame:
+    """Run (or resume) the unknown-job alert stream into ``target``; returns the alerts so far."""
     use_utc(spark)
-    folder = run_folder(spark, "unknown-jobs")
-    rows = unknown_job_alerts((topic or topic_file(base)).read_stream(spark), tables.job_listing(spark, base))
-    runner.run_bounded(rows, lambda df, i: write_batch_partition(df, f"{folder}/alerts", i), f"{folder}/checkpoint")
-    return _read_batches(spark, f"{folder}/alerts", ["partition", "offset", "ts", "job_id", "custom_track",
-                                                     "publisher_id"])
+    create_batched_if_absent(spark, f"{target}/alerts", ALERTS_SCHEMA)
+    rows = unknown_job_alerts(topic.read_stream(spark), jobs)
+    runner.run_bounded(rows, lambda df, i: write_batch_partition(df, f"{target}/alerts", i), f"{target}/checkpoint")
+    return read_batched(spark, f"{target}/alerts", ALERTS_SCHEMA)
+
+
+def stream_unknown_jobs(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel events whose job is not in the job dimension, as a stream of alerts."""
+    return run_unknown_jobs(spark, topic_file(base), tables.job_listing(spark, base), run_folder(spark, "unknown-jobs"))
 
 
 # ---------------------------------------------------------------- landing
@@ -121,23 +165,29 @@ def land_batch(batch: DataFrame, batch_id: int, events_at: str, quarantine_at: s
 
 def start_landing(spark: SparkSession, topic: TopicSource, target: str, trigger: dict | None = None):
     use_utc(spark)
+    create_batched_if_absent(spark, f"{target}/events", LANDED_SCHEMA, partition_by=("dates",))
+    create_batched_if_absent(spark, f"{target}/quarantine", QUARANTINE_SCHEMA)
     messages = topic.read_stream(spark).select("partition", "offset", "timestamp", "value")
     return runner.start(messages, lambda df, i: land_batch(df, i, f"{target}/events", f"{target}/quarantine"),
                         f"{target}/checkpoint", trigger)
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/events").select(*LANDED)
+    return read_batched(spark, f"{target}/events", LANDED_SCHEMA)
 
 
-def land_wire_events(spark: SparkSession, base: str, topic: TopicSource | None = None) -> DataFrame:
-    """Stream the topic into the parsed event table partitioned by event date, quarantining non-objects."""
-    target = run_folder(spark, "landing")
-    query = start_landing(spark, topic or topic_file(base), target, runner.BOUNDED_TRIGGER)
+def run_landing(spark: SparkSession, topic: TopicSource, target: str) -> DataFrame:
+    """Run (or resume) the landing stream into ``target``; returns the landed events."""
+    query = start_landing(spark, topic, target, runner.BOUNDED_TRIGGER)
     query.awaitTermination()
     return read_landed(spark, target)
 
 
+def land_wire_events(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the topic into the parsed event table partitioned by event date, quarantining non-objects."""
+    return run_landing(spark, topic_file(base), run_folder(spark, "landing"))
+
+
 # Jobs runnable by name: each takes (spark, folder holding the tables).
 JOBS = (
     "land_wire_events",

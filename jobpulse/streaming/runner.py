@@ -52,9 +52,13 @@ def start(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkp
 
 
 def run_bounded(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
-                output_mode: str = "append") -> None:
-    """Run until everything available has been processed; raise if the query failed."""
-    query = start(rows, write_batch, checkpoint, BOUNDED_TRIGGER, output_mode)
+                output_mode: str = "append", flush: bool = True) -> None:
+    """Run until everything available has been processed; raise if the query failed.
+
+    Running again on the same checkpoint resumes where the last run stopped;
+    ``flush=False`` pauses without a data-less batch (see ``start``).
+    """
+    query = start(rows, write_batch, checkpoint, BOUNDED_TRIGGER, output_mode, flush=flush)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

@@ -161,3 +161,50 @@ def test_rocksdb_state_gives_the_same_rows(spark, tmp_path, sf0001):
     query = runner.start(rows, table.write_batch, str(tmp_path / "cp"), runner.BOUNDED_TRIGGER, rocksdb_state=True)
     query.awaitTermination()
     assert _rows(table.read(spark)) == _rows(fs.funnel_stream(spark, sf0001))
+
+
+def _live_topic(tmp_path, name):
+    folder = str(tmp_path / name)
+    os.makedirs(folder)
+    return folder, TopicSource(location=folder, max_files_per_trigger=1)
+
+
+def _sorted(df, cols):
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()),
+                  key=lambda row: tuple((v is not None, v if v is not None else 0) for v in row))
+
+
+def test_live_streams_resume_without_loss_or_repeats(spark, tmp_path):
+    from jobpulse.sources.topic import TopicSource as Source
+
+    jobs = _jobs(spark)
+    once_folder, _ = _live_topic(tmp_path, "once")
+    offset = 0
+    for i, rows in enumerate(BATCHES):
+        _write_topic_file(spark, once_folder, i, rows, offset)
+        offset += len(rows)
+    whole = Source(location=once_folder, max_files_per_trigger=1)
+    expected = {
+        "landing": _sorted(live.run_landing(spark, whole, str(tmp_path / "l1")), ["partition", "offset", "job_id"]),
+        "windows": _sorted(live.run_click_windows(spark, whole, str(tmp_path / "w1")),
+                           ["window_start", "publisher_id", "clicks", "spend"]),
+        "totals": _sorted(live.run_job_totals(spark, whole, str(tmp_path / "t1")), ["job_id", "clicks", "spend"]),
+        "alerts": _sorted(live.run_unknown_jobs(spark, whole, jobs, str(tmp_path / "a1")), ["partition", "offset"]),
+    }
+    folder, topic = _live_topic(tmp_path, "pieces")
+    offset = 0
+    for i, rows in enumerate(BATCHES):
+        _write_topic_file(spark, folder, i, rows, offset)
+        offset += len(rows)
+        last = i == len(BATCHES) - 1
+        got = {
+            "landing": live.run_landing(spark, topic, str(tmp_path / "l2")),
+            "windows": live.run_click_windows(spark, topic, str(tmp_path / "w2"), flush=last),
+            "totals": live.run_job_totals(spark, topic, str(tmp_path / "t2")),
+            "alerts": live.run_unknown_jobs(spark, topic, jobs, str(tmp_path / "a2")),
+        }
+    assert _sorted(got["landing"], ["partition", "offset", "job_id"]) == expected["landing"]
+    assert _sorted(got["windows"], ["window_start", "publisher_id", "clicks", "spend"]) == expected["windows"]
+    assert _sorted(got["totals"], ["job_id", "clicks", "spend"]) == expected["totals"]
+    assert _sorted(got["alerts"], ["partition", "offset"]) == expected["alerts"]
+    assert len(expected["landing"]) == sum(len(b) for b in BATCHES)
