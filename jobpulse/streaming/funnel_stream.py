@@ -88,17 +88,21 @@ def deduplicated_events(messages: DataFrame, delay: str = runner.WATERMARK_DELAY
     return events.dropDuplicatesWithinWatermark(["value"]).drop("value")
 
 
-def stream_dedup_wire_events(spark: SparkSession, base: str) -> DataFrame:
-    """The streaming funnel counting each republished message once."""
+def run_dedup_stream(spark: SparkSession, topic: TopicSource, jobs: DataFrame, target: str) -> DataFrame:
+    """Run (or resume) the deduplicating funnel stream into ``target``; returns its result table."""
     use_utc(spark)
-    folder = run_folder(spark, "dedup-stream")
-    table = StreamResultTable(f"{folder}/result")
+    table = StreamResultTable(f"{target}/result")
     table.create_if_absent(spark)
-    rows = stream_rows(deduplicated_events(topic_file(base).read_stream(spark)), tables.job_listing(spark, base))
-    runner.run_bounded(rows, table.write_batch, f"{folder}/checkpoint")
+    rows = stream_rows(deduplicated_events(topic.read_stream(spark)), jobs)
+    runner.run_bounded(rows, table.write_batch, f"{target}/checkpoint")
     return table.read(spark)
 
 
+def stream_dedup_wire_events(spark: SparkSession, base: str) -> DataFrame:
+    """The streaming funnel counting each republished message once."""
+    return run_dedup_stream(spark, topic_file(base), tables.job_listing(spark, base), run_folder(spark, "dedup-stream"))
+
+
 # Jobs runnable by name: each takes (spark, folder holding the tables).
 JOBS = (
     "funnel_stream",

@@ -208,3 +208,24 @@ def test_live_streams_resume_without_loss_or_repeats(spark, tmp_path):
     assert _sorted(got["totals"], ["job_id", "clicks", "spend"]) == expected["totals"]
     assert _sorted(got["alerts"], ["partition", "offset"]) == expected["alerts"]
     assert len(expected["landing"]) == sum(len(b) for b in BATCHES)
+
+
+def test_dedup_stream_counts_each_payload_once(spark, tmp_path):
+    folder, topic = _live_topic(tmp_path, "dedup")
+    batches = [
+        [("2024-01-01 10:00:00", "click", 1.0), ("2024-01-01 10:00:00", "click", 1.0),   # a copy in the same trigger
+         ("2024-01-01 10:00:00", "click", 2.0)],                                          # a different message
+        [("2024-01-01 10:10:00", "conversion", None)],                                    # moves the watermark
+        [("2024-01-01 10:00:00", "click", 1.0), ("2024-01-01 10:11:00", "qualified", None)],  # a late copy
+        [("2024-01-01 10:30:00", "click", 0.5)],                        # moves the watermark past 10:11
+    ]
+    offset = 0
+    for i, rows in enumerate(batches):
+        _write_topic_file(spark, folder, i, rows, offset)
+        offset += len(rows)
+    got = _rows(fs.run_dedup_stream(spark, topic, _jobs(spark), str(tmp_path / "out")))
+    assert got == [
+        (dt.datetime(2024, 1, 1, 10, 0), 1.0, 2, 3.0, None, None),   # 1.0 counted once, plus 2.0
+        (dt.datetime(2024, 1, 1, 10, 10), 1.0, None, None, 1, None),
+        (dt.datetime(2024, 1, 1, 10, 11), 1.0, None, None, None, 1),
+    ]
