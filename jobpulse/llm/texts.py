@@ -24,7 +24,7 @@ ROWS_PER_BATCH = 512
 #: Folder that holds the package; a local session's workers import it from there, a cluster's from where it is installed.
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TextFunction = Callable[[list[str]], dict[str, object]]
+TextFunction = Callable[..., dict[str, object]]
 
 
 def words_of(text: str) -> list[str]:
@@ -44,18 +44,19 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def map_texts(docs: DataFrame, make: Callable[[], TextFunction], schema: str,
-              text: str = "text", keep: list[str] | None = None) -> DataFrame:
+              text: str = "text", keep: list[str] | None = None, beside: str | None = None) -> DataFrame:
     """One row per document: its kept columns, then what the text function gives.
 
     ``make`` runs once in each task and returns the function; that gets a list of
     texts (NULL as an empty string) and returns a list or array for each column of
     ``schema``. ``keep=None`` keeps the whole row as one struct named ``document``.
+    ``beside`` names a column whose values the function gets as a second list.
     An empty table gives an empty result.
     """
     prepare_workers(docs.sparkSession)
     added = T.StructType.fromDDL(schema)
     row = F.struct(*[F.col(f"`{c}`") for c in (keep or docs.columns)])
-    source = docs.select(row.alias("document"), F.col(f"`{text}`").cast("string").alias("text"))
+    source = docs.select(row.alias("document"), F.col(f"`{text}`").cast("string").alias("text"), *([F.col(f"`{beside}`").alias("beside")] if beside else []))
     out = T.StructType([source.schema["document"], *added.fields])
     arrow = to_arrow_schema(added)
 
@@ -63,7 +64,7 @@ def map_texts(docs: DataFrame, make: Callable[[], TextFunction], schema: str,
         compute = make()
         for batch in batches:
             texts = [x or "" for x in batch.column(1).to_pylist()]
-            made = compute(texts)
+            made = compute(texts, batch.column(2).to_pylist()) if beside else compute(texts)
             columns = [pa.array(made[f.name], type=f.type) for f in arrow]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["document", *arrow.names])
 
