@@ -53,6 +53,8 @@ def shared_root(spark: SparkSession) -> str:
     registered = context.getCheckpointDir() if hasattr(context, "getCheckpointDir") else None
     root = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="jobpulse-")
     if not registered:
         context.setCheckpointDir(root)

@@ -52,6 +52,6 @@ def field_count(line: Column) -> Column:
     A quoted field starts right after a comma (or at the line start); an
     unclosed quote runs to the end of the line, as the CSV parser reads it.
     """
-    unquoted = F.regexp_replace(line, r'(^|,)"(?:[^"]|"")*"(?=,|$)', "$1")
+    unquoted = F.regexp_replace(line, r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)', "$1")
     unquoted = F.regexp_replace(unquoted, r'(^|,)".*$', "$1")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)

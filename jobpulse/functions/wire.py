@@ -22,7 +22,8 @@ CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = ", ".join([f"{name} variant" for name in WIRE_FIELDS] + [f"{CORRUPT} string"])
 _TYPED_SCHEMA = ", ".join([f"{name} {'string' if name in WIRE_TEXT else 'double'}" for name in WIRE_FIELDS]
                           + [f"{CORRUPT} string"])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_VALUE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 # Typed event-type text that may stand for a non-string JSON value (number, object, array, true, false,
 # NaN, Infinity); such values are checked against the VARIANT parse.
 _MAYBE_NOT_STRING = r"^[-+0-9{\[tfNI]"
@@ -42,6 +43,12 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value; Spark's parser ignores whatever follows the first one."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _VALUE_OPTIONS)
+    return F.coalesce(F.size(values) == 2, F.lit(False))
+
+
 def parse_message(text: Column) -> Column:
     """Parse message text into a struct of one VARIANT per wire field plus the corrupt-record text."""
     return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
@@ -49,7 +56,7 @@ def parse_message(text: Column) -> Column:
 
 def parse_typed(text: Column) -> Column:
     """Parse message text straight into the wire types (see the module notes for its few ambiguities)."""
-    return F.from_json(text, _TYPED_SCHEMA, _PARSE_OPTIONS)
+    return F.when(is_one_value(text), F.from_json(text, _TYPED_SCHEMA, _PARSE_OPTIONS))
 
 
 def decoded_fields(text: Column, typed: Column) -> list[Column]:
@@ -83,7 +90,7 @@ def decoded_fields(text: Column, typed: Column) -> list[Column]:
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is a JSON object (possibly empty); False for NULL, blank or any other JSON."""
     return (text.isNotNull() & (F.trim(text) != F.lit(""))
-            & parsed.isNotNull() & parsed.getField(CORRUPT).isNull())
+            & parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & is_one_value(text))
 
 
 def json_kind(field: Column) -> Column:

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobpulse.schemas import JOB_SCHEMA
+from jobpulse.sources.tables import file_status
 
 
 def load_if_absent(jobs: DataFrame, location: str | None = None, jdbc_url: str | None = None,
                    jdbc_table: str = "job", jdbc_properties: dict | None = None) -> None:
-    """Write the job table only when it does not exist yet (the writer's ``ignore`` mode checks)."""
-    rows = jobs.select(*[f.name for f in JOB_SCHEMA.fields])
+    """Write the job table only when it has not been loaded completely yet.
+
+    A finished load leaves Spark's success mark; a folder without it is what a failed
+    load left behind. Columns are cast to the declared types.
+    """
+    rows = jobs.select(*[F.col(f.name).cast(f.dataType) for f in JOB_SCHEMA.fields])
     if jdbc_url:
         rows.write.jdbc(jdbc_url, jdbc_table, mode="ignore", properties=jdbc_properties or {})
     else:
-        rows.write.mode("ignore").parquet(location)
+        if file_status(jobs.sparkSession, f"{location.rstrip('/')}/_SUCCESS") is None:
+            rows.write.mode("append").parquet(location)
 
 
 def read_job_table(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Publishing event messages to the topic.
 
 On a cluster this is the Kafka sink (``format("kafka")`` with ``topic``).
-Without a broker, messages are appended to a Parquet folder with the Kafka
-message columns, which the topic readers accept as a stand-in.
+Without a broker, messages are written to a Parquet folder with the columns of
+the Kafka source, which the topic readers accept as a stand-in. Offsets count from
+0 in each partition of a published table, so a folder takes one publication.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ class TopicSink:
         if self.kafka_options:
             rows.write.format("kafka").option("topic", self.topic).options(**self.kafka_options).save()
         else:
-            rows.withColumn("topic", F.lit(self.topic)).write.mode("append").parquet(self.location)
+            place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+            rows.select("key", "value", F.lit(self.topic).alias("topic"), F.spark_partition_id().alias("partition"), place.alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")).write.mode("append").parquet(self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.location).select("key", "value")

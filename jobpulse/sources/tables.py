@@ -41,3 +41,10 @@ def export_lines(spark: SparkSession, base: str) -> DataFrame:
 def job_listing(spark: SparkSession, base: str) -> DataFrame:
     """The job dimension file."""
     return read_table(spark, base, JOB_LISTING)
+
+
+def file_status(spark: SparkSession, location: str):
+    """Hadoop's status of a file or folder on any storage Spark can read, or None if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(path) if store.exists(path) else None

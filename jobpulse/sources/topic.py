@@ -9,12 +9,11 @@ when ``max_files_per_trigger`` is set.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpulse.schemas import TOPIC_SCHEMA
+from jobpulse.sources.tables import file_status
 
 DEFAULT_TOPIC = "users_created"
 
@@ -33,12 +32,17 @@ class TopicSource:
     def kafka(cls, bootstrap_servers: str, topic: str = DEFAULT_TOPIC, **options) -> "TopicSource":
         return cls(format="kafka", topic=topic, options={"kafka.bootstrap.servers": bootstrap_servers, **options})
 
-    def _file_target(self) -> tuple[str, dict]:
-        """A folder and options for the file stand-in; a single file is read via its folder and a name filter."""
-        path = self.location.rstrip("/")
-        if path.endswith(".parquet") and not os.path.isdir(path):
-            return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
-        return path, {}
+    def _file_target(self, spark: SparkSession) -> tuple[str, dict]:
+        """A folder and options for the file stand-in; a single file is read via its folder and a name filter.
+
+        A topic that does not exist raises FileNotFoundError.
+        """
+        status = file_status(spark, self.location)
+        if status is None:
+            raise FileNotFoundError(f"no topic at {self.location}")
+        if status.isFile():
+            return status.getPath().getParent().toString(), {"pathGlobFilter": status.getPath().getName()}
+        return self.location, {}
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format == "kafka":
@@ -52,19 +56,13 @@ class TopicSource:
             return (spark.readStream.format("kafka").option("subscribe", self.topic)
                     .option("startingOffsets", "earliest").option("failOnDataLoss", "false")
                     .options(**self.options).load())
-        folder, extra = self._file_target()
-        reader = spark.readStream.format(self.format).schema(self._stand_in_schema(spark)).options(**extra)
+        folder, extra = self._file_target(spark)
+        schema = spark.read.format(self.format).options(**extra).load(folder).schema
+        reader = spark.readStream.format(self.format).schema(schema).options(**extra)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return reader.options(**self.options).load(folder)
 
-    def _stand_in_schema(self, spark: SparkSession):
-        folder, extra = self._file_target()
-        try:
-            return spark.read.format(self.format).options(**extra).load(folder).schema
-        except Exception:
-            return TOPIC_SCHEMA
-
 
 def topic_file(base: str) -> TopicSource:
     return TopicSource(location=f"{base.rstrip('/')}/topic_messages.parquet")

@@ -30,17 +30,16 @@ def start(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkp
     Settings a query keeps from its start:
 
     - ``state_partitions``: state partitions of a first run (the checkpoint
-      keeps the number for every restart); by default one per core of the
-      cluster rather than the fixed shuffle default.
+      keeps the number for every restart); by default the session's shuffle
+      partitions.
     - ``rocksdb_state``: keep aggregation state in RocksDB, off the JVM heap.
     - ``flush=False``: run no data-less batches, so a run that stops and later
       resumes goes through the same batches as one that never stopped.
     """
     spark = rows.sparkSession
-    settings = {
-        SHUFFLE_PARTITIONS: str(state_partitions or spark.sparkContext.defaultParallelism),
-        NO_DATA_BATCHES: "true" if flush else "false",
-    }
+    settings = {NO_DATA_BATCHES: "true" if flush else "false"}
+    if state_partitions:
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
     if rocksdb_state:
         settings[STATE_STORE_SETTING] = ROCKSDB_STATE_STORE
     writer = (rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
