@@ -182,17 +182,23 @@ def links(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     around = stored(crowded.join(centres, "shingle").select(F.col("row").alias("a"), "b").filter("a != b").distinct(), "around-typical")
     tested = compared(stored(rare.withColumn("crowded", F.lit(False)).unionByName(around.withColumn("crowded", F.lit(True))), "candidates"), sets, percent)
     # Shingles in which a text differs from the typical one, its own first; so many of them that two near copies must share one.
-    apart = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    own, missing = F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")
     reach = F.floor((100 - percent) * F.col("size_a") / percent).cast("int") + 1
-    tested = stored(tested.select("a", "b", "alike", "crowded", "size_a", F.when(F.col("crowded"), F.slice(apart, F.lit(1), reach)).alias("apart")), "tested")
+    mark = lambda found, is_own: F.transform(found, lambda x: F.struct(x.alias("shingle"), F.lit(is_own).alias("own")))
+    apart = F.slice(F.concat(mark(own, True), mark(missing, False)), F.lit(1), reach)
+    tested = stored(tested.select("a", "b", "alike", "crowded", "size_a", *[F.when(F.col("crowded"), x).alias(name) for name, x in (("apart", apart), ("n_apart", F.size(own) + F.size(missing)), ("n_missing", F.size(missing)))]), "tested")
     found = tested.filter("alike").select("a", "b")
 
     groups = connected(found)
-    around = tested.filter("crowded").select(F.col("a").alias("row"), F.col("b").alias("centre"), F.col("size_a").alias("size"), "apart")
+    around = tested.filter("crowded").select(F.col("a").alias("row"), F.col("b").alias("centre"), F.col("size_a").alias("size"), "n_apart", "n_missing", "apart")
     around = around.join(groups, F.col("row") == F.col("node"), "left").withColumn("group", F.coalesce("label", "row")).drop("node", "label")
-    differing = stored(around.select("row", "centre", "size", "group", F.explode("apart").alias("shingle")), "differences")
+    differing = stored(around.select("row", "centre", "size", "n_apart", "n_missing", "group", F.explode("apart").alias("x")).select("*", "x.*").drop("x"), "differences")
     mixed = stored(differing.groupBy("centre", "shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("centre", "shingle"), "mixed-differences")
-    others = paired(differing.join(mixed, ["centre", "shingle"]), ["centre", "shingle"], "group").filter(near_in_size(percent) & (F.col("group_a") != F.col("group_b")))
+    others = paired(differing.join(mixed, ["centre", "shingle"]), ["centre", "shingle"], "group", "own", "n_apart", "n_missing")
+    # Lacking the same shingles is rarely enough: where it can't be, a shingle of their own must be shared.
+    nearest = F.col("n_apart_a") + F.col("n_apart_b") - 2 * F.least("n_missing_a", "n_missing_b")
+    enough = F.col("own_a") | ((100 - percent) * (F.col("size_a") + F.col("size_b")) >= (100 + percent) * nearest)
+    others = others.filter(near_in_size(percent) & (F.col("group_a") != F.col("group_b")) & enough)
     late = compared(stored(others.select("a", "b").distinct(), "late-candidates"), sets, percent).filter("alike").select("a", "b")
     return stored(found.unionByName(late), "links")
 
