@@ -105,8 +105,11 @@ def train(rows: list[tuple[str, str]], seed: int = 7) -> LanguageModel | None:
 def labelled_sample(docs: DataFrame, teaches: Column, key: str, text: str, language: str) -> list[tuple[str, str]]:
     """At most SAMPLE_ROWS texts of each language among the rows that may teach, chosen by a hash of their key."""
     may = docs.filter(teaches & F.col(language).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy("language").orderBy("hash", "key")
-    chosen = may.select(F.col(key).alias("key"), F.col(language).alias("language"), F.xxhash64(key).alias("hash")).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_ROWS)
+    rows = may.select(F.col(key).alias("key"), F.col(language).alias("language"), F.xxhash64(key).alias("hash"))
+    # The smallest hash of each bucket, found before the shuffle, leaves few rows to rank however common a language is.
+    few = rows.groupBy("language", F.pmod("hash", F.lit(4 * SAMPLE_ROWS)).alias("bucket")).agg(F.min(F.struct("hash", "key")).alias("first"))
+    order = Window.partitionBy("language").orderBy("first")
+    chosen = few.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_ROWS).select("first.key")
     keys = [r.key for r in chosen.select("key").distinct().collect()]
     texts = may.filter(F.col(key).isin(keys)).dropDuplicates([key]).orderBy(key)
     return [(r[0], r[1]) for r in texts.select(text, language).collect()]
