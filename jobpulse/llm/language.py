@@ -22,8 +22,11 @@ from jobpulse.sources.tables import read_table
 #: Labelled documents of each language that the model learns from, at most.
 SAMPLE_ROWS = 400
 
-#: Bits of a slot's number, numbers in an embedding, passes over the sample, and the first step size.
-BUCKET_BITS, WIDTH, PASSES, RATE = 18, 16, 5, 0.2
+#: Bits of a slot's number, numbers in an embedding, and the first step size.
+BUCKET_BITS, WIDTH, RATE = 18, 16, 0.2
+
+#: Passes over the sample, and the fewest training steps: a small sample is passed over more often.
+PASSES, FEWEST_STEPS = 5, 4000
 
 #: Share of well-labelled texts that calibration may reject, and the score above which nothing is rejected.
 REJECTED_SHARE, SURE = 0.001, 0.5
@@ -72,8 +75,9 @@ def train(rows: list[tuple[str, str]], seed: int = 7) -> LanguageModel | None:
     random = np.random.default_rng(seed)
     embeddings = random.uniform(-1 / WIDTH, 1 / WIDTH, (1 << BUCKET_BITS, WIDTH)).astype(np.float32)
     weights = np.zeros((WIDTH, len(languages)), np.float32)
-    steps, step = PASSES * len(taught), 0
-    for _ in range(PASSES):
+    passes = max(PASSES, -(-FEWEST_STEPS // len(taught)))
+    steps, step = passes * len(taught), 0
+    for _ in range(passes):
         for i in random.permutation(len(taught)):
             places, share, language = taught[i]
             rate = RATE * (1 - step / steps)
