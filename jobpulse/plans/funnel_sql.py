@@ -93,7 +93,7 @@ store_events AS (
     coalesce(CASE WHEN lower(CAST(group_id AS VARCHAR)) = 'nan' THEN 0 ELSE group_id END, 0) AS group_id,
     coalesce(CASE WHEN lower(CAST(publisher_id AS VARCHAR)) = 'nan' THEN 0 ELSE publisher_id END, 0) AS publisher_id,
     (bid IS NULL OR lower(CAST(bid AS VARCHAR)) = 'nan' OR bid = 0) AS free_bid,
-    uid, utm_source
+    uid, utm_source, create_time, _ticks AS ticks
   FROM store_keyed
   WHERE job_id IS NOT NULL AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
 )

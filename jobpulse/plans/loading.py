@@ -133,6 +133,14 @@ def publish_tracking_events(spark: SparkSession, base: str) -> DataFrame:
     return publish_from(spark, tables.raw_events(spark, base), sink)
 
 
+def load_and_publish(spark: SparkSession, base: str, target: str) -> TopicSink:
+    """Load the CSV export into the raw table under ``target``, then publish that table's events to a new topic."""
+    loaded = ingest_csv(spark, base, target)
+    sink = TopicSink(f"{target}/topic/users_created")
+    sink.publish(event_messages(loaded))
+    return sink
+
+
 def daily_tracking_load(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the day's CSV export into the raw table, then publish every stored event.
 
@@ -140,10 +148,7 @@ def daily_tracking_load(spark: SparkSession, base: str) -> DataFrame:
     ingest failure raises, so nothing is published and the run fails.
     """
     use_utc(spark)
-    target = run_folder(spark, "daily-load")
-    loaded = ingest_csv(spark, base, target)
-    sink = TopicSink(f"{target}/topic/users_created")
-    return publish_from(spark, loaded, sink)
+    return load_and_publish(spark, base, run_folder(spark, "daily-load")).read(spark)
 
 
 # ---------------------------------------------------------------- job dimension

@@ -13,6 +13,7 @@ TRACKING_LOG = "tracking_log"
 TRACKING_CSV = "tracking_csv"
 TOPIC_MESSAGES = "topic_messages"
 JOB_LISTING = "job_listing"
+CAMPAIGN_BUDGET = "campaign_budget"
 
 
 def table_path(base: str, name: str) -> str:
@@ -43,6 +44,11 @@ def job_listing(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, JOB_LISTING)
 
 
+def campaign_budget(spark: SparkSession, base: str) -> DataFrame:
+    """Daily spending limits of campaigns, each valid until the campaign's next one."""
+    return read_table(spark, base, CAMPAIGN_BUDGET)
+
+
 def file_status(spark: SparkSession, location: str):
     """Hadoop's status of a file or folder on any storage Spark can read, or None if it does not exist."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

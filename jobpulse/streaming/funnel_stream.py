@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobpulse.config import run_folder, use_utc
 from jobpulse.operators import cleaning, company, funnel
+from jobpulse.plans.loading import load_and_publish
 from jobpulse.sinks.job_table import load_if_absent, read_job_table
 from jobpulse.sinks.result_table import StreamResultTable
 from jobpulse.sources import tables
@@ -76,6 +77,17 @@ def funnel_stream(spark: SparkSession, base: str) -> DataFrame:
                              f"{folder}/warehouse", f"{folder}/checkpoint")
 
 
+def export_to_result(spark: SparkSession, base: str, job_file: DataFrame) -> DataFrame:
+    """The whole flow: load the CSV export, publish the stored events, and stream them into the result table.
+
+    A step that fails raises, so later ones don't run.
+    """
+    use_utc(spark)
+    folder = run_folder(spark, "export-to-result")
+    published = load_and_publish(spark, base, folder)
+    return run_funnel_stream(spark, TopicSource(published.location), job_file, f"{folder}/warehouse", f"{folder}/checkpoint")
+
+
 def deduplicated_events(messages: DataFrame, delay: str = runner.WATERMARK_DELAY) -> DataFrame:
     """Clean events with byte-identical republished messages dropped while the watermark still holds them.
 

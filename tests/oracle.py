@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-PROJECT_TABLES = ["tracking_store", "tracking_log", "tracking_csv", "topic_messages", "job_listing"]
+PROJECT_TABLES = ["tracking_store", "tracking_log", "tracking_csv", "topic_messages", "job_listing", "campaign_budget"]
 
 
 def duck_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -147,6 +147,14 @@ def test_daily_load_publishes_the_loaded_table(spark, odd):
     assert messages.count() == loading.ingest_tracking_csv(spark, odd).count()
 
 
+def test_failed_load_publishes_nothing(spark, odd, tmp_path):
+    tables.raw_events(spark, odd).limit(5).write.parquet(str(tmp_path / "tracking_store.parquet"))
+    spark.range(3).write.parquet(str(tmp_path / "tracking_csv.parquet"))  # not an export
+    with pytest.raises(Exception):
+        loading.load_and_publish(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out" / "topic").exists()
+
+
 def test_job_table_written_only_when_absent(spark, odd, tmp_path):
     location = str(tmp_path / "job")
     first = loading.load_job_dimension(spark, odd, location)

@@ -229,3 +229,42 @@ def test_dedup_stream_counts_each_payload_once(spark, tmp_path):
         (dt.datetime(2024, 1, 1, 10, 10), 1.0, None, None, 1, None),
         (dt.datetime(2024, 1, 1, 10, 11), 1.0, None, None, None, 1),
     ]
+
+
+def test_budget_alert_is_sent_once(spark, tmp_path):
+    from jobpulse.streaming.budget_alerts import run_budget_alerts
+
+    day = "2024-01-01 10:00:00"
+    batches = [[(day, "click", 2.0)], [(day, "click", 2.0)], [(day, "click", 5.0), ("2024-01-02 00:00:00", "click", 3.0)]]
+    budgets = spark.sql("SELECT 1L AS budget_id, 1L AS campaign_id, DATE'2023-01-01' AS valid_from, 3.0D AS daily_budget")
+    topic = TopicSource(location=_topic_folder(spark, tmp_path, batches), max_files_per_trigger=1)
+    alerts = run_budget_alerts(spark, topic, budgets, str(tmp_path / "out")).collect()
+    assert [(r.dates, r.daily_budget, r.spend) for r in alerts] == [(dt.date(2024, 1, 1), 3.0, 4.0)]
+    _write_topic_file(spark, topic.location, 3, [(day, "click", 1.0), ("2024-01-02 00:00:00", "click", 1.0)], 9)
+    again = run_budget_alerts(spark, topic, budgets, str(tmp_path / "out")).collect()
+    assert sorted((r.dates.day, r.spend) for r in again) == [(1, 4.0), (2, 4.0)]
+
+
+def test_export_reaches_the_result_table(spark, odd):
+    from jobpulse.operators import cleaning
+    from jobpulse.plans import funnel_jobs, loading
+    from jobpulse.sources import tables
+
+    jobs = tables.job_listing(spark, odd)
+    loaded = loading.ingest_tracking_csv(spark, odd)
+    newest = cleaning.store_funnel_events(loaded).agg(F.max("ts")).first()[0]
+    expected = funnel_jobs.report_from_raw(loaded, jobs).where(F.col("ts") <= F.lit(newest - dt.timedelta(minutes=3))).drop("bid_set", "spend_hour")
+    found = fs.export_to_result(spark, odd, jobs).drop("bid_set", "spend_hour")
+    assert found.count() > 0
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_followed_topic_fills_the_result_table(spark, sf0001, tmp_path):
+    from jobpulse.__main__ import follow
+
+    query = follow(spark, sf0001, str(tmp_path), every=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{tmp_path}/warehouse/result").count() > 0
