@@ -20,7 +20,8 @@ from jobpulse.functions.event_time import is_v1_uuid, uuid_event_time, wire_time
 from jobpulse.functions.wire import encode_event
 from jobpulse.operators import upsert
 from jobpulse.sinks.job_table import load_if_absent, read_job_table
-from jobpulse.sinks.raw_table import create_raw_table_if_absent, read_raw_table, write_quarantine, write_raw_table
+from jobpulse.sinks.raw_table import fill_if_absent, load_rows, read_raw_table, write_quarantine
+from jobpulse.sinks.staging import staged
 from jobpulse.sinks.topic import TopicSink
 from jobpulse.sources import tables
 from jobpulse.sources.exports import data_lines, parse_export_lines, read_export_files
@@ -73,11 +74,15 @@ def merge_export(store: DataFrame, export: DataFrame, order: list[str]) -> tuple
 
 def load_raw_table(spark: SparkSession, store: DataFrame, export: DataFrame, order: list[str],
                    quarantine_columns: list[str], target: str) -> DataFrame:
-    """Merge an export into the raw table, quarantine unusable keys, write the merged table, read it back."""
-    merged, rejected = merge_export(store, export, order)
-    create_raw_table_if_absent(spark, f"{target}/tracking")
+    """Merge an export into the raw table under ``target`` and return the whole table.
+
+    The table is first filled from ``store`` if it does not exist yet. After that only the
+    dates of the export's keys are read and replaced. Unusable keys go to a quarantine.
+    """
+    fill_if_absent(store, f"{target}/tracking")
+    accepted, rejected = upsert.split_by_key(export)
+    load_rows(staged(upsert.newest_per_key(accepted, order), "loaded-rows"), f"{target}/tracking")
     write_quarantine(rejected.select(*quarantine_columns, "create_time", "reason"), f"{target}/quarantine")
-    write_raw_table(merged, f"{target}/tracking")
     return read_raw_table(spark, f"{target}/tracking")
 
 
@@ -89,7 +94,7 @@ def raw_table_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_csv(spark: SparkSession, base: str, target: str) -> DataFrame:
-    export = csv_scan_typed(spark, base)
+    export = staged(csv_scan_typed(spark, base), "parsed-export")
     return load_raw_table(spark, tables.raw_events(spark, base), export,
                           ["file_name", "line_no"], ["file_name", "line_no", "number"], target)
 
@@ -100,7 +105,7 @@ def ingest_export_files(spark: SparkSession, csv_path: str, raw_table: DataFrame
     Among rows sharing a key, the row of the greatest (file, row number) wins.
     """
     use_utc(spark)
-    export = read_export_files(spark, csv_path)
+    export = staged(read_export_files(spark, csv_path), "parsed-export")
     return load_raw_table(spark, raw_table, export, ["file_name", "number"], ["file_name", "number"], target)
 
 

@@ -1,40 +1,59 @@
 """The raw event table on shared storage.
 
 Stored as Parquet partitioned by the event date carried in each row's
-time-based key, so jobs that look at a few days read only those folders. A
-load writes the table after the merge to a new location; with a table format
-that supports MERGE (Delta Lake, Iceberg) the same merged rows would be written
-in place, touching only the affected date partitions.
+time-based key, so jobs that look at a few days read only those folders. As the
+key fixes the date, a load can only change rows of the dates its own keys fall
+on: those partitions are read, merged and replaced, and all others keep their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, functions as F, types as T
 
 from jobpulse.functions.event_time import uuid_event_time
+from jobpulse.operators.upsert import merge_into
 from jobpulse.schemas import RAW_NAMES, RAW_SCHEMA
+from jobpulse.sources.tables import file_status
 
 PARTITION = "event_date"
 STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(PARTITION, T.DateType(), True)])
 
 
-def create_raw_table_if_absent(spark: SparkSession, location: str) -> None:
-    """Create the raw table, empty and with its 29 columns, unless it already exists."""
-    (spark.createDataFrame([], STORED_SCHEMA).write.mode("ignore")
-     .partitionBy(PARTITION).parquet(location))
+def event_date():
+    """The partition of a row; NULL for a key that carries no time."""
+    return F.to_date(uuid_event_time(F.col("create_time")))
 
 
-def write_raw_table(rows: DataFrame, location: str) -> None:
-    """Write the table partitioned by event date, rebalanced by date first.
+def by_date(rows: DataFrame) -> DataFrameWriter:
+    """A writer of rows partitioned by event date.
 
-    Stored rows are not in time order, so without a shuffle every task would
-    write a file into every date it touches (tasks x dates small files). The
-    rebalance hint groups rows by date and lets adaptive execution split a
-    heavy date into advisory-size pieces and merge light ones, so each date
-    gets a few right-sized files and no task holds a whole hot date.
+    Stored rows are not in time order, so without a shuffle every task would write a
+    file into every date it touches (tasks x dates small files). The rebalance hint groups
+    rows by date and lets adaptive execution split a heavy date into advisory-size pieces
+    and merge light ones, so each date gets a few right-sized files and no task holds a
+    whole hot date.
     """
-    dated = rows.select(*RAW_NAMES).withColumn(PARTITION, F.to_date(uuid_event_time(F.col("create_time"))))
-    dated.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(location)
+    return rows.select(*RAW_NAMES).withColumn(PARTITION, event_date()).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+
+
+def fill_if_absent(store: DataFrame, location: str) -> None:
+    """Create the raw table with the rows of ``store``, unless a finished fill, which leaves Spark's success mark, is there."""
+    if file_status(store.sparkSession, f"{location.rstrip('/')}/_SUCCESS") is None:
+        by_date(store).mode("append").parquet(location)
+
+
+def replace_dates(rows: DataFrame, location: str) -> None:
+    """Replace the partitions of exactly the dates that the rows have; old files go only once all new ones are complete."""
+    by_date(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+
+
+def load_rows(loaded: DataFrame, location: str) -> None:
+    """Merge loaded rows, one per key, into the dates of the table that their keys fall on."""
+    spark = loaded.sparkSession
+    dates = [r[0] for r in loaded.select(event_date()).distinct().collect()]  # at most one per calendar day
+    if dates:
+        there = spark.read.schema(STORED_SCHEMA).parquet(location).where(F.col(PARTITION).isin(dates))
+        replace_dates(merge_into(there, loaded), location)
 
 
 def read_raw_table(spark: SparkSession, location: str) -> DataFrame:
@@ -42,5 +61,8 @@ def read_raw_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, location: str) -> None:
-    """Append rejected rows, with their reason, to a quarantine folder."""
+    """Add rejected rows, with their reason, to a quarantine folder; rows that it has already are not repeated."""
+    spark = rows.sparkSession
+    if file_status(spark, location) is not None:
+        rows = rows.subtract(spark.read.schema(rows.schema).parquet(location))
     rows.write.mode("append").parquet(location)

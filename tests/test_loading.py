@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from jobpulse.functions.event_time import V1_UUID
 from jobpulse.operators import cleaning
 from jobpulse.plans import loading
 from jobpulse.plans import quality_sql
 from jobpulse.schemas import EXPORT_COLUMNS, RAW_NAMES
+from jobpulse.sinks.raw_table import fill_if_absent
 from jobpulse.sources import tables
 from tests.oracle import assert_same_rows
 
@@ -127,6 +129,31 @@ def test_ingest_equals_merge_of_parsed_lines(spark, odd):
     assert again.exceptAll(ingested).count() == 0 and ingested.exceptAll(again).count() == 0
 
 
+def test_load_replaces_only_the_dates_it_touches(spark, odd, tmp_path):
+    store, target = tables.raw_events(spark, odd), str(tmp_path / "raw")
+    # made-up export: a new version of one stored event, twice, and a key that is no UUID
+    event = store.where(F.col("create_time").rlike(V1_UUID)).orderBy("create_time").limit(1)
+    export = event.select(F.explode(F.array(F.lit(1), F.lit(2))).alias("number"), "*").withColumn("bid", F.col("number") + F.lit(0.5))
+    export = export.unionByName(export.withColumn("create_time", F.lit("no-key")))
+
+    def load():
+        loaded = loading.load_raw_table(spark, store, export, ["number"], ["number"], target)
+        return {str(x) for x in (tmp_path / "raw" / "tracking").rglob("*.parquet")}, loaded
+
+    fill_if_absent(store, f"{target}/tracking")
+    first = {str(x) for x in (tmp_path / "raw" / "tracking").rglob("*.parquet")}
+    second, loaded = load()
+    assert len({x.rsplit("/", 2)[1] for x in first ^ second}) == 1 and first & second
+    key = event.first()["create_time"]
+    assert [r["bid"] for r in loaded.where(F.col("create_time") == key).collect()] == [2.5]
+    assert loaded.count() == store.count() - store.where(F.col("create_time") == key).count() + 1
+    before = loaded.collect()
+    third, again = load()
+    assert len({x.rsplit("/", 2)[1] for x in second ^ third}) == 1
+    assert sorted(map(str, again.collect())) == sorted(map(str, before))
+    assert spark.read.parquet(f"{target}/quarantine").count() == 2
+
+
 def test_publish_round_trips_through_the_parser(spark, odd):
     store = tables.raw_events(spark, odd)
     messages = loading.publish_tracking_events(spark, odd)
