@@ -40,7 +40,7 @@ PAIRED = 32
 MOST_MATCHES = 6
 
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1 << 17
 
 
 class WordNumbers(dict):
@@ -86,7 +86,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
             new, n = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (known[:0], counts[:0])
             both, place = np.unique(np.concatenate([known, new]), return_inverse=True)
             total = np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
-            top = np.argsort(-total, kind="stable")[:8 * PROPOSED]
+            top = np.argsort(-total, kind="stable")[:4 * PROPOSED]
             known, counts = both[np.sort(top)], total[np.sort(top)]
             waiting.clear()
 
@@ -95,7 +95,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
                 if text and (number := hash(text)) not in seen:
                     seen.add(number)
                     waiting.append(shingles(text, words))
-            if sum(map(len, waiting)) > 32 * PROPOSED:
+            if sum(map(len, waiting)) > 16 * PROPOSED:
                 merge()
         merge()
         top = np.argsort(-counts, kind="stable")[:PROPOSED]

@@ -13,7 +13,7 @@ import unicodedata
 from typing import Any
 
 #: Entries of a worker's cache before it is emptied, and the longest word kept in it.
-CACHE_ENTRIES, CACHED_CHARS = 1_000_000, 64
+CACHE_ENTRIES, CACHED_CHARS = 1 << 19, 64
 
 
 def byte_letters() -> dict[int, str]:
