@@ -170,9 +170,10 @@ def paired(entries: DataFrame, on: list[str], *also: str) -> DataFrame:
 def links(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of classes that connect all near copies: each two are linked, or joined by other links."""
     single = sets.join(classes.select(F.col("node").alias("row")), "row", "left_semi")
-    entries = single.select("row", "size", "needed", "typical", F.explode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("shingle"))
+    entries = single.select("row", F.explode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("shingle"))
     common = stored(entries.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1"), "shared-shingles")
-    entries = stored(entries.join(common, "shingle"), "shared-prefixes")
+    # Most shingles are nobody else's, so what else the pairs need is joined only once those are gone.
+    entries = stored(entries.join(common, "shingle").join(single.select("row", "size", "needed", "typical"), "row"), "shared-prefixes")
 
     rare = paired(entries.filter(F.col("n") <= PAIRED), ["shingle"], "needed").filter(near_in_size(percent))
     rare = rare.groupBy("a", "b").agg(F.count("*").alias("matches"), F.min(F.least("needed_a", "needed_b")).alias("needed")).filter("matches >= needed").select("a", "b")
