@@ -11,7 +11,7 @@ table, loaded once if absent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobpulse.config import run_folder, use_utc
 from jobpulse.operators import cleaning, company, funnel
@@ -97,7 +97,8 @@ def deduplicated_events(messages: DataFrame, delay: str = runner.WATERMARK_DELAY
     """
     decoded = cleaning.decode_messages(messages, keep=("partition", "offset", "timestamp", "value"))
     events = cleaning.fill_funnel_events(cleaning.keep_funnel_events(decoded)).withWatermark("ts", delay)
-    return events.dropDuplicatesWithinWatermark(["value"]).drop("value")
+    hashed = events.withColumn("message", F.sha2("value", 256)).drop("value")  # the state keeps this, not whole messages
+    return hashed.dropDuplicatesWithinWatermark(["message"]).drop("message")
 
 
 def run_dedup_stream(spark: SparkSession, topic: TopicSource, jobs: DataFrame, target: str) -> DataFrame:
