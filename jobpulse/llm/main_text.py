@@ -3,8 +3,9 @@
 Pages of one host are filled from one template. Aligning the trees of a few of
 them shows which blocks stay the same, and so belong to the template, and which
 slots vary, and so hold content. Each host's wrapper is the set of its constant
-blocks. It is applied to every page: blocks of menus, notices, forms and the like
-go, constant blocks go, and where a page marks its article, only that is read.
+blocks, inside articles too. It is applied to every page: constant blocks go, and so
+do menus, notices, forms and the like. Where some of what is left stands in an element
+that marks the article, only that is read.
 """
 
 from __future__ import annotations
@@ -29,22 +30,20 @@ def block_number(path: str, text: str) -> int:
 
 
 def induce(pages: list[str]) -> list[int]:
-    """Numbers of the blocks outside any article that every page has in the same slot."""
+    """Numbers of the blocks that every page has in the same slot."""
     trees = [parse(x) for x in dict.fromkeys(pages)]
     if len(trees) < FEWEST_PAGES:
         return []
     first, *others = trees
     seen = Counter(x for other in others for x in set(align(first, other)[1]))
-    articles = {(path, text) for path, text, main, _ in first.blocks() if main}
-    return sorted({block_number(*x) for x, n in seen.items() if n == len(others) and x not in articles})
+    return sorted({block_number(*x) for x, n in seen.items() if n == len(others)})
 
 
 def main_text(html: str, template: set[int]) -> str:
     """The page's content, a line for each block."""
-    blocks = [(path, text, main) for path, text, main, around in parse(html).blocks() if not around]
-    if any(main for *_, main in blocks):
-        return "\n".join(text for _, text, main in blocks if main)
-    return "\n".join(text for path, text, _ in blocks if block_number(path, text) not in template)
+    varying = [(text, main) for path, text, main, around in parse(html).blocks() if not around and block_number(path, text) not in template]
+    marked = any(main for _, main in varying)
+    return "\n".join(text for text, main in varying if main or not marked)
 
 
 def wrappers(pages: DataFrame) -> DataFrame:

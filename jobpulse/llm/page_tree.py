@@ -124,7 +124,8 @@ def align(a: Node, b: Node, path: str = "") -> tuple[int, list[tuple[str, str]]]
     """Simple tree matching of two elements with the same tag.
 
     The size of their largest common tree, and its text blocks that are equal on
-    both sides as (path, text). Order is kept and no element matches one at another depth.
+    both sides as (path, text). Order is kept, except among repeated elements such as
+    paragraphs, and no element matches one at another depth.
     """
     path = f"{path}/{a.tag}"
     left, right = _runs(a), _runs(b)
@@ -136,8 +137,9 @@ def align(a: Node, b: Node, path: str = "") -> tuple[int, list[tuple[str, str]]]
                 if len(xs) == len(ys) == 1 and tag != "text":
                     size, equal = align(xs[0], ys[0], path)
                 else:
-                    same = [_texts(x) for x in xs] == [_texts(y) for y in ys]
-                    size, equal = 1 + same, [(p, t) for x in xs for p, t in ([(path, x)] if isinstance(x, str) else [(p, t) for p, t, *_ in x.blocks(path)])] if same else []
+                    others = {_texts(y) for y in ys}
+                    same = [x for x in xs if _texts(x) in others]
+                    size, equal = 1 + len(same), [(p, t) for x in same for p, t in ([(path, x)] if isinstance(x, str) else [(p, t) for p, t, *_ in x.blocks(path)])]
                 if best[i - 1][j - 1][0] + size > choice[0]:
                     choice = (best[i - 1][j - 1][0] + size, ("both", equal))
             best[i][j] = choice
