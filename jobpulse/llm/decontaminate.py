@@ -6,24 +6,28 @@ that some item has too. Runs as long as a window, and items shorter than one,
 mark their words as hit. Few documents share anything with a benchmark, so one
 short run in every stretch of a window's length is looked up first, which no
 match can slip past; only documents that pass are read through the automaton.
+
+A benchmark too large for one automaton is read in parts, one after another. What each
+part finds is kept by the digest of the text and merged before words are counted.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.texts import map_texts
+from jobpulse.llm.texts import map_texts, stored
 from jobpulse.sources.tables import read_table
 
 #: Consecutive words that make a match, and the share of hit words (one in so many) that makes a document contaminated.
 WINDOW, HIT_ONE_IN = 13, 20
 
-#: Words of all items together that one automaton may hold; it is broadcast, at some 300 bytes a word.
-MOST_BENCHMARK_WORDS = 1_000_000
+#: Words that one automaton may hold; it is broadcast, at some 300 bytes a word.
+PART_WORDS = 1_000_000
 
 #: Words of the run that is looked up first.
 _PROBE = 5
@@ -133,40 +137,101 @@ class SuffixAutomaton:
         return spans, found
 
 
-def benchmark_automaton(benchmark: DataFrame, item: str, text: str, window: int) -> SuffixAutomaton:
-    """The automaton of a benchmark table, which must be within MOST_BENCHMARK_WORDS."""
-    rows = benchmark.filter(F.col(text).isNotNull()).select(F.coalesce(F.col(item).cast("string"), F.lit("")), text)
-    characters = rows.agg(F.sum(F.length(text))).first()[0] or 0
-    if characters > 8 * MOST_BENCHMARK_WORDS:
-        raise ValueError(f"the benchmark has {characters} characters; check documents against parts of at most {8 * MOST_BENCHMARK_WORDS}")
-    return SuffixAutomaton([(name, plain_words(x)) for name, x in sorted(rows.distinct().collect())], window)
+def benchmark_parts(items: Iterable[tuple[str, list[bytes]]], window: int, most: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """The items in parts of at most so many words. A longer item is cut into pieces that overlap, so that each window is whole in one."""
+    most = max(most, window)
+    part, size = [], 0
+    for name, words in items:
+        for start in range(0, max(len(words) - window + 1, 1), most - window + 1):
+            piece = words[start:start + most]
+            if part and size + len(piece) > most:
+                yield part
+                part, size = [], 0
+            part.append((name, piece))
+            size += len(piece)
+    yield part
+
+
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same stretches in order, with those that touch made one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and found[-1][1] >= start:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
+
+
+_FOUND = {"n_words": "bigint", "n_hit": "bigint", "n_items": "bigint", "items_sha256": "string", "contaminated": "boolean", "passages": "array<struct<first: bigint, end: bigint>>"}
+_PART = {"spans": "array<struct<first: bigint, end: bigint>>", "items": "array<string>"}
+
+
+def ddl(kinds: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+
+
+def columns(kinds: dict[str, str], rows: list[tuple]) -> dict[str, object]:
+    return {name: [r[i] for r in rows] for i, name in enumerate(kinds)}
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text: str = "text", item: str = "item_id", keep: list[str] | None = None) -> DataFrame:
+def described(text: str, words: list[bytes], spans: list[tuple[int, int]], items: Iterable[str]) -> tuple:
+    """The values of _FOUND for one text."""
+    hit, items = sum(b - a for a, b in spans), sorted(items)
+    digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+    return len(words), hit, len(items), digest, hit > 0 and HIT_ONE_IN * hit >= len(words), spans
+
+
+def passages_of_parts(docs: DataFrame, parts: Iterable[list[tuple[str, list[bytes]]]], window: int, text: str) -> DataFrame:
+    """Digest, hit stretches and items of every text that has a passage of any part."""
+    texts, found = docs.select(F.col(f"`{text}`").cast("string").alias("text")).withColumn("digest", F.sha2("text", 256)), None
+    for part in parts:
+        automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(part, window))
+
+        def make(automaton=automaton):
+            known = automaton.value
+            return lambda texts: columns(_PART, [known.matches(plain_words(x)) for x in texts])
+
+        hits = stored(map_texts(texts, make, ddl(_PART), keep=["digest"]).filter(F.size("spans") > 0).dropDuplicates(["digest"]), "part-passages")
+        automaton.destroy()
+        found = hits if found is None else found.unionByName(hits)
+    merged = [F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")]
+    return stored(found.groupBy("digest").agg(*merged), "passages")
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text: str = "text", item: str = "item_id", keep: list[str] | None = None, part_words: int = PART_WORDS) -> DataFrame:
     """Kept columns and the benchmark passages of every document.
 
     n_words, n_hit, n_items, items_sha256, contaminated, and passages: the hit stretches
     as (first word, word after the last). NULL texts have no words and match nothing, as
     does any text when the benchmark is empty.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(benchmark_automaton(benchmark, item, "text", window))
+    rows = benchmark.filter(F.col("text").isNotNull()).select(F.coalesce(F.col(item).cast("string"), F.lit("")), "text").distinct()
+    characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    read = sorted(rows.collect()) if characters <= 8 * part_words else rows.toLocalIterator()
+    parts = benchmark_parts(((name, plain_words(x)) for name, x in read), window, part_words)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(first, window))
+
+        def make():
+            known = automaton.value
+
+            def find(texts: list[str]) -> dict[str, object]:
+                return columns(_FOUND, [described(x, words, *known.matches(words)) for x in texts for words in [plain_words(x)]])
 
-    def make():
-        known = automaton.value
+            return find
 
-        def find(texts: list[str]) -> dict[str, object]:
-            rows = []
-            for x in texts:
-                words = plain_words(x)
-                spans, items = known.matches(words)
-                hit = sum(b - a for a, b in spans)
-                digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
-                rows.append((len(words), hit, len(items), digest, hit > 0 and HIT_ONE_IN * hit >= len(words), [{"first": a, "end": b} for a, b in spans]))
-            return {name: [r[i] for r in rows] for i, name in enumerate(("n_words", "n_hit", "n_items", "items_sha256", "contaminated", "passages"))}
+        return map_texts(docs, make, ddl(_FOUND), text, keep)
 
-        return find
+    def merge(texts: list[str], hits: list[dict]) -> dict[str, object]:
+        spans = [joined((s["first"], s["end"]) for s in x["spans"] or ()) for x in hits]
+        return columns(_FOUND, [described(x, plain_words(x), s, h["items"] or ()) for x, s, h in zip(texts, spans, hits, strict=True)])
 
-    return map_texts(docs, make, "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean, passages array<struct<first: bigint, end: bigint>>", text, keep)
+    hits = passages_of_parts(docs, chain([first, second], parts), window, text)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
+    known = rows.withColumn("digest", F.sha2("text", 256)).join(hits, "digest", "left").select("row", "text", F.struct("spans", "items").alias("hits"))
+    found = map_texts(known, lambda: merge, ddl(_FOUND), keep=["row"], beside="hits")
+    return found.select(*([F.col("row")[c].alias(c) for c in keep] if keep else [F.col("row").alias("document")]), *_FOUND)
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:

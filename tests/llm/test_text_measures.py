@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from jobpulse.llm.decontaminate import find_passages
 from jobpulse.llm.language import held_out, identify
 from jobpulse.llm.licenses import scan
@@ -79,11 +81,12 @@ def hits(text, items, window):
     return len(words), len(hit), len(names)
 
 
-def test_benchmark_passages_equal_those_of_every_window(spark):
+@pytest.mark.parametrize("part_words", [1_000_000, 60, 7])
+def test_benchmark_passages_equal_those_of_every_window(spark, part_words):
     items = [*enumerate(sentences(5, "a b c d", 12, 9)), (20, "b c"), (21, None), (22, "!?"), (23, "d D d, d")]
     texts = ODD_TEXTS[:7] + sentences(6, "a b c d e", 150, 40) + ["x " * 300 + "b c"]
     benchmark = spark.createDataFrame([(str(k), x) for k, x in items], "item_id string, text string")
-    found = by_key(find_passages(documents(spark, texts), benchmark, window=5, keep=["doc_id"]))
+    found = by_key(find_passages(documents(spark, texts), benchmark, window=5, keep=["doc_id"], part_words=part_words))
     for i, text in enumerate(texts):
         n_words, n_hit, n_items = hits(text, items, 5)
         assert (found[i].n_words, found[i].n_hit, found[i].n_items) == (n_words, n_hit, n_items)
