@@ -1,7 +1,8 @@
 """A training corpus from raw documents, stage by stage.
 
 Keeps documents in a language it knows, one of each group of near copies and none that
-repeats a benchmark, takes personal data out of the texts, and packs them into sequences.
+repeats much of a benchmark, takes single benchmark passages and personal data out of the
+texts, and packs them into sequences.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.decontaminate import find_passages
+from jobpulse.llm.decontaminate import find_passages, without_passages
 from jobpulse.llm.language import held_out, identify
 from jobpulse.llm.near_copies import without_near_copies
 from jobpulse.llm.packing import pack
@@ -29,8 +30,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in benchmark items too."""
-    return find_passages(docs, read_table(spark, base, "benchmark")).filter("not contaminated").select("document.*")
+    """Documents of which less than a twentieth stands in benchmark items too, without those passages."""
+    return without_passages(find_passages(docs, read_table(spark, base, "benchmark")).filter("not contaminated"))
 
 
 def free_of_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

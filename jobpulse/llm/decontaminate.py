@@ -14,10 +14,11 @@ part finds is kept by the digest of the text and merged before words are counted
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.llm.texts import map_texts, stored
@@ -162,7 +163,7 @@ def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return found
 
 
-_FOUND = {"n_words": "bigint", "n_hit": "bigint", "n_items": "bigint", "items_sha256": "string", "contaminated": "boolean", "passages": "array<struct<first: bigint, end: bigint>>"}
+_FOUND = {"n_words": "bigint", "n_hit": "bigint", "n_items": "bigint", "items_sha256": "string", "contaminated": "boolean", "passages": "array<struct<first: bigint, end: bigint, from_char: int, to_char: int>>"}
 _PART = {"spans": "array<struct<first: bigint, end: bigint>>", "items": "array<string>"}
 
 
@@ -174,11 +175,26 @@ def columns(kinds: dict[str, str], rows: list[tuple]) -> dict[str, object]:
     return {name: [r[i] for r in rows] for i, name in enumerate(kinds)}
 
 
+def placed(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Stretches of words with their places in characters."""
+    if not spans:
+        return []
+    raw = text.encode()
+    words = [x.span() for x in re.finditer(rb"[^ ]+", raw.translate(_WORD_BYTES))]
+    found, at, characters = [], 0, [0]
+    for first, end in spans:
+        for edge in (words[first][0], words[end - 1][1]):
+            characters.append(characters[-1] + len(raw[at:edge].decode()))
+            at = edge
+        found.append((first, end, *characters[-2:]))
+    return found
+
+
 def described(text: str, words: list[bytes], spans: list[tuple[int, int]], items: Iterable[str]) -> tuple:
     """The values of _FOUND for one text."""
     hit, items = sum(b - a for a, b in spans), sorted(items)
     digest = hashlib.sha256(",".join(items).encode()).hexdigest()
-    return len(words), hit, len(items), digest, hit > 0 and HIT_ONE_IN * hit >= len(words), spans
+    return len(words), hit, len(items), digest, hit > 0 and HIT_ONE_IN * hit >= len(words), placed(text, spans)
 
 
 def passages_of_parts(docs: DataFrame, parts: Iterable[list[tuple[str, list[bytes]]]], window: int, text: str) -> DataFrame:
@@ -202,8 +218,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, t
     """Kept columns and the benchmark passages of every document.
 
     n_words, n_hit, n_items, items_sha256, contaminated, and passages: the hit stretches
-    as (first word, word after the last). NULL texts have no words and match nothing, as
-    does any text when the benchmark is empty.
+    as (first word, word after the last) and as (first character, character after the
+    last). NULL texts have no words and match nothing, as does any text when the benchmark
+    is empty.
     """
     rows = benchmark.filter(F.col("text").isNotNull()).select(F.coalesce(F.col(item).cast("string"), F.lit("")), "text").distinct()
     characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -234,6 +251,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, t
     return found.select(*([F.col("row")[c].alias(c) for c in keep] if keep else [F.col("row").alias("document")]), *_FOUND)
 
 
+def without_passages(found: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
+    """The documents of ``find_passages``, with the passages cut out of their texts and the length following; others are unchanged."""
+    body, start = F.col("document")[text], F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def cut(seen: Column, x: Column) -> Column:
+        return F.struct(x["to_char"].alias("at"), F.concat(seen["out"], F.substring(body, seen["at"] + 1, x["from_char"] - seen["at"])).alias("out"))
+
+    rest = F.aggregate("passages", start, cut, lambda x: F.concat(x["out"], F.substring(body, x["at"] + 1, F.length(body))))
+    rows = found.select("document", F.when(F.size("passages") > 0, rest).alias("rest"))
+    kinds = rows.schema["document"].dataType
+    new = {text: F.col("rest"), length: F.length("rest")}
+    return rows.select(*[(F.when(F.col("rest").isNotNull(), new[f.name].cast(f.dataType)).otherwise(F.col("document")[f.name]) if f.name in new else F.col("document")[f.name]).alias(f.name) for f in kinds])
+
+
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's overlap with the benchmark."""
     return find_passages(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), keep=["doc_id"]).drop("passages")

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from jobpulse.llm.decontaminate import find_passages
+from jobpulse.config import run_folder
+from jobpulse.llm.decontaminate import find_passages, without_passages
 from jobpulse.llm.language import held_out, identify
 from jobpulse.llm.licenses import scan
 from jobpulse.llm.quality import judge
@@ -94,6 +95,22 @@ def test_benchmark_passages_equal_those_of_every_window(spark, part_words):
         assert sum(p.end - p.first for p in found[i].passages) == n_hit
 
 
+def test_passages_are_cut_out_of_documents_that_stay(spark):
+    import corpus_pipeline
+
+    item, around = "one two three four five", "Grün 😀 word, " * 60
+    texts = [f"{around}({item.title()}). {around}{item}", around, None, item]
+    benchmark = spark.createDataFrame([("i", item)], "item_id string, text string")
+    docs = documents(spark, texts)
+    clean = by_key(without_passages(find_passages(docs, benchmark)))
+    assert [clean[i].text for i in range(4)] == [f"{around}(). {around}", around, None, ""]
+    assert clean[0].n_chars == len(clean[0].text) and clean[0].document == "extra"
+    folder = run_folder(spark, "benchmark")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    kept = corpus_pipeline.free_of_benchmarks(spark, docs, folder)
+    assert kept.schema == docs.schema and {r.doc_id: r.text for r in kept.collect()} == {i: clean[i].text for i in range(3)}
+
+
 def test_nothing_matches_an_empty_benchmark(spark):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert not any(r.n_hit or r.contaminated for r in find_passages(documents(spark, ODD_TEXTS), benchmark).collect())
