@@ -59,6 +59,16 @@ def test_quality_counts_and_limits(spark):
     assert all(kept[-len(good) - 1:-1]) and not kept[-1] and not any(kept[i] for i in range(len(texts)) if found[i].base_failed)
 
 
+def test_repetition_that_is_rare_in_its_source_is_rejected(spark):
+    good = sentences(4, " ".join(f"word{i}" for i in range(200)), 150, 100)
+    words = good[0].split()
+    slight, repeated = " ".join([*words, "so", "it", "goes"]), " ".join(words + words[:8])
+    lines = "\n".join([*(" ".join(words[i:i + 10]) for i in range(0, 100, 10)), "more", "more", "more", "more"])
+    found = by_key(judge(documents(spark, [*good, slight, repeated, lines], "aa")))
+    assert not any(r.base_failed for r in found.values())
+    assert [found[i].kept for i in range(153)] == [True] * 151 + [False] * 2
+
+
 def test_token_counts_are_the_tokenizers(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     texts = [*ODD_TEXTS, "Two  spaces, a\ttab\r\n\r\n and it's 1234 done. ", " lead", "<|endoftext|> inside<|endoftext|>", "a\n b \n\nc　d"]
