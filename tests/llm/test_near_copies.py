@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from jobpulse.llm.components import connected
-from jobpulse.llm.near_copies import near_copies, without_near_copies
+from jobpulse.llm.near_copies import most_shared, near_copies, sketch, without_near_copies
 from tests.llm.rows import ODD_TEXTS, by_key, documents
 
 
@@ -42,6 +45,15 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == all_pairs(texts, 4, 85)
 
 
+def test_sketches_never_rule_out_shared_shingles():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        numbers = draw.integers(0, 2**64, draw.integers(1, 600), np.uint64)
+        one, other = (np.unique(draw.choice(numbers, draw.integers(1, len(numbers) + 1))) for _ in range(2))
+        assert most_shared(sketch(one), sketch(other)) >= len(np.intersect1d(one, other))
+    assert most_shared(sketch(np.arange(5000, dtype=np.uint64)), sketch(numbers)) == np.inf
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, ["a b c d e f", "A b c d e f", None, None, "x y z"])
     kept = without_near_copies(docs)
@@ -49,6 +61,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
 
 
+def test_repeated_rows_and_clashing_columns(spark):
+    texts = ["a b c d e f", "a b c d e f", "g h i j k l", None]
+    docs = documents(spark, texts).withColumns({name: F.lit("extra") for name in ("copy", "row", "fingerprint", "label", "component_id")})
+    twice = docs.union(docs)
+    kept = without_near_copies(twice)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 3]
+    unnamed = without_near_copies(twice.withColumn("doc_id", F.lit(None).cast("bigint"))).collect()
+    assert sorted(r.text or "" for r in unnamed) == ["", "", "a b c d e f", "g h i j k l"]
+
+
 def test_empty_table(spark):
     assert near_copies(documents(spark, []).limit(0)).collect() == []
 
