@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.schemas import JOB_SCHEMA
-from jobpulse.sources.tables import file_status
+from jobpulse.sinks.snapshots import new_load, parts_of, read_parts, switch
 
 
 def load_if_absent(jobs: DataFrame, location: str | None = None, jdbc_url: str | None = None,
                    jdbc_table: str = "job", jdbc_properties: dict | None = None) -> None:
-    """Write the job table only when it has not been loaded completely yet.
+    """Write the job table only if there is none; one that is there is not touched.
 
-    A finished load leaves Spark's success mark; a folder without it is what a failed
-    load left behind. Columns are cast to the declared types.
+    What a failed load left behind is no table, and is never read. Columns are cast to the declared types.
     """
     rows = jobs.select(*[F.col(f.name).cast(f.dataType) for f in JOB_SCHEMA.fields])
     if jdbc_url:
         rows.write.jdbc(jdbc_url, jdbc_table, mode="ignore", properties=jdbc_properties or {})
-    else:
-        if file_status(jobs.sparkSession, f"{location.rstrip('/')}/_SUCCESS") is None:
-            rows.write.mode("append").parquet(location)
+    elif parts_of(jobs.sparkSession, location) is None:
+        load = new_load()
+        rows.write.parquet(f"{location}/{load}")
+        switch(jobs.sparkSession, location, {"": load})
 
 
 def read_job_table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(JOB_SCHEMA).parquet(location)
+    return read_parts(spark, location, list((parts_of(spark, location) or {}).values()), JOB_SCHEMA)
