@@ -44,9 +44,14 @@ def message_text(value: Column) -> Column:
 
 
 def is_one_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value; Spark's parser ignores whatever follows the first one."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _VALUE_OPTIONS)
-    return F.coalesce(F.size(values) == 2, F.lit(False))
+    """Whether the text is exactly one JSON value; Spark's parser ignores whatever follows the first one.
+
+    The text is read as the first element of an array that ends with the text's own hash. Only if
+    the value ends where the text does is that hash the second element.
+    """
+    end = F.xxhash64(text).cast("string")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "array<string>", _VALUE_OPTIONS)
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == end), F.lit(False))
 
 
 def parse_message(text: Column) -> Column:

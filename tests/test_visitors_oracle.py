@@ -31,6 +31,13 @@ def busy(spark, tmp_path_factory):
                   "custom_track": draw.choice(("click", "click", "click", "conversion", "qualified", "unqualified", "view")),
                   "bid": draw.choice((0.5, 1.25, None, float("nan"))), "publisher_id": draw.choice((7.0, 8.0, None)), "campaign_id": draw.choice((5.0, 6.0, None))}
         rows.append(tuple(values.get(f.name) for f in RAW_SCHEMA.fields))
+    # Bursts: clicks of one visitor within ten seconds, and some that just miss that.
+    for i, (publisher, at) in enumerate([(7.0, (0, 4, 9)), (8.0, (0, 5, 10)), (9.0, (0, 1, 1, 2, 30)), (9.0, (500, 501, 509, 510, 518))]):
+        for j, seconds in enumerate(at):
+            moment = ticks - ticks % second + (3600 * (i + 1) + seconds) * second
+            values = {"create_time": str(uuid.UUID(fields=(moment & 0xFFFFFFFF, moment >> 32 & 0xFFFF, 0x1000 | moment >> 48, 0x81, i, j))),
+                      "uid": "burst", "job_id": 3.0, "custom_track": "click", "bid": 0.5, "publisher_id": publisher, "campaign_id": 5.0}
+            rows.append(tuple(values.get(f.name) for f in RAW_SCHEMA.fields))
     folder = tmp_path_factory.mktemp("busy")
     spark.createDataFrame(rows, RAW_SCHEMA).repartition(4).toPandas().to_parquet(f"{folder}/tracking_store.parquet")
     budgets = spark.sql("""SELECT * FROM VALUES (1L, 5L, DATE'2020-01-01', 9.0D), (3L, 5L, DATE'2023-07-01', 20.0D), (2L, 5L, DATE'2023-07-01', 1.0D),
