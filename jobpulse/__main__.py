@@ -24,11 +24,11 @@ from jobpulse.config import build_session
 
 
 def jobs() -> dict:
-    from jobpulse.plans import funnel_jobs, loading, model, pacing, quality, reports, sketches, visitors
+    from jobpulse.plans import funnel_jobs, loading, model, pacing, quality, related_jobs, reports, sketches, visitors
     from jobpulse.streaming import budget_alerts, funnel_stream, live
 
     found = {}
-    for module in (funnel_jobs, reports, quality, loading, sketches, model, visitors, pacing, funnel_stream, live, budget_alerts):
+    for module in (funnel_jobs, reports, quality, loading, sketches, model, visitors, related_jobs, pacing, funnel_stream, live, budget_alerts):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

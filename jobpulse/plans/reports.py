@@ -45,8 +45,8 @@ def store_events(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) ->
     return cleaning.store_funnel_events(tables.raw_events(spark, base), keep)
 
 
-def store_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return store_events(spark, base).where(_is(CLICK))
+def store_clicks(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return store_events(spark, base, keep).where(_is(CLICK))
 
 
 def with_date(df: DataFrame) -> DataFrame:
@@ -131,11 +131,15 @@ def ad_group_metrics(spark: SparkSession, base: str) -> DataFrame:
                           ratio(F.col("qualified"), F.col("qualified") + F.col("unqualified")))
 
 
+def folded_source(tag: Column) -> Column:
+    """A traffic source tag without differences of case and surrounding white space; NULL if nothing is left."""
+    folded = F.regexp_replace(F.lower(tag), r"(?U)^\s+|\s+$", "")
+    return F.when(folded != F.lit(""), folded)
+
+
 def utm_source_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Funnel results per traffic source tag, case and surrounding white space folded."""
-    folded = F.regexp_replace(F.lower(F.col("utm_source")), r"(?U)^\s+|\s+$", "")
-    events = store_events(spark, base, keep=("utm_source",)).withColumn(
-        "source", F.when(folded != F.lit(""), folded))
+    events = store_events(spark, base, keep=("utm_source",)).withColumn("source", folded_source(F.col("utm_source")))
     return events.groupBy("source").agg(
         n_of(CLICK).alias("clicks"), click_spend().alias("spend"), n_of(CONVERSION).alias("conversions"),
         n_of(QUALIFIED).alias("qualified"), n_of(UNQUALIFIED).alias("unqualified"))

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from jobpulse.functions.event_time import TICKS_PER_SECOND, is_v1_uuid, uuid_ticks
-from jobpulse.plans.reports import click_spend, n_of, store_events
+from jobpulse.functions.event_time import TICKS_PER_SECOND, is_v1_uuid, uuid_event_time, uuid_ticks
+from jobpulse.plans.reports import click_spend, folded_source, n_of, store_events
 from jobpulse.schemas import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from jobpulse.sources import tables
 
@@ -93,6 +93,33 @@ def visitor_funnel_paths(spark: SparkSession, base: str) -> DataFrame:
     return paths.withColumn("click_then_application", F.col("applications_after_click") > 0)
 
 
+def visitor_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """One row per visit: when it began and ended, what was seen and done in it, and where it came from.
+
+    Rows are summed up per half hour first; a visit's first and last keys then give its times.
+    """
+    seen = with_half_hour(tables.raw_events(spark, base).where(is_v1_uuid(F.col("create_time")) & has_visitor()))
+    number = sessions(seen)
+    key = F.struct("ticks", "create_time")
+    halves = seen.groupBy("uid", "half_hour").agg(
+        F.count("*").alias("events"), F.max(key).alias("last"), F.min(F.struct("ticks", "create_time", "dl", "rl", "utm_source")).alias("first"))
+    visits = halves.join(number, ["uid", "half_hour"]).groupBy("uid", "session").agg(
+        F.sum("events").alias("events"), F.max("last").alias("last"), F.min("first").alias("first"))
+
+    done = with_half_hour(store_events(spark, base, keep=("uid", "create_time")).where(has_visitor()))
+    counts = {"clicks": n_of(CLICK), "conversions": n_of(CONVERSION), "applications": n_of(QUALIFIED) + n_of(UNQUALIFIED)}
+    per_job = (done.groupBy("uid", "half_hour", "job_id").agg(*[n.alias(c) for c, n in counts.items()])
+               .join(number, ["uid", "half_hour"]).groupBy("uid", "session", "job_id").agg(*[F.sum(c).alias(c) for c in counts]))
+    outcome = per_job.groupBy("uid", "session").agg(F.count("*").alias("jobs"), *[F.sum(c).alias(c) for c in counts])
+
+    start, end = (uuid_event_time(F.col(f"{x}.create_time"), validate=False) for x in ("first", "last"))
+    zero = F.lit(0).cast("bigint")
+    return visits.join(outcome, ["uid", "session"], "left").select(
+        "uid", start.alias("session_start"), end.alias("session_end"), (F.unix_seconds(end) - F.unix_seconds(start)).alias("duration_seconds"),
+        "events", *[F.coalesce(c, zero).alias(c) for c in ("jobs", *counts)],
+        F.col("first.dl").alias("landing_page"), F.col("first.rl").alias("referrer"), folded_source(F.col("first.utm_source")).alias("source"))
+
+
 def publisher_click_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Publishers with bursts: seconds in which few visitors click again and again on one job.
 
@@ -115,4 +142,4 @@ def publisher_click_bursts(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Jobs runnable by name: each takes (spark, folder holding the tables).
-JOBS = ("last_click_attribution", "visitor_funnel_paths", "publisher_click_bursts")
+JOBS = ("last_click_attribution", "visitor_funnel_paths", "visitor_sessions", "publisher_click_bursts")

@@ -45,6 +45,34 @@ SELECT uid, job_id, count(*) FILTER (WHERE custom_track = 'click') AS clicks, co
 FROM marked GROUP BY uid, job_id
 """
 
+VISITOR_SESSIONS_SQL = _E + """,
+gaps AS (
+  SELECT *, CASE WHEN _ticks - lag(_ticks) OVER w > 18000000000 THEN 1 ELSE 0 END AS starts
+  FROM store_keyed WHERE uid <> '' WINDOW w AS (PARTITION BY uid ORDER BY _ticks, create_time)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY uid ORDER BY _ticks, create_time) AS session FROM gaps),
+timed AS (
+  SELECT n.*, to_timestamp((n._ticks - (n._ticks % 10000000 + 10000000) % 10000000) // 10000000) AS moment, e.custom_track AS kind, e.job_id AS job
+  FROM numbered n LEFT JOIN store_events e USING (create_time)
+)
+SELECT uid, min(moment) AS session_start, max(moment) AS session_end, epoch_us(max(moment)) // 1000000 - epoch_us(min(moment)) // 1000000 AS duration_seconds,
+  count(*) AS events, count(DISTINCT job) AS jobs, count(*) FILTER (WHERE kind = 'click') AS clicks,
+  count(*) FILTER (WHERE kind = 'conversion') AS conversions, count(*) FILTER (WHERE kind IN ('qualified', 'unqualified')) AS applications,
+  arg_min({'x': dl}, (_ticks, create_time)).x AS landing_page, arg_min({'x': rl}, (_ticks, create_time)).x AS referrer,
+  nullif(regexp_replace(lower(arg_min({'x': utm_source}, (_ticks, create_time)).x), '^\\s+|\\s+$', '', 'g'), '') AS source
+FROM timed GROUP BY uid, session
+"""
+
+RELATED_JOBS_SQL = _E + """,
+v AS (SELECT DISTINCT job_id, uid FROM store_events WHERE custom_track = 'click' AND job_id <> 0 AND uid <> ''),
+n AS (SELECT job_id, count(*) AS n FROM v GROUP BY 1),
+pairs AS (SELECT a.job_id, b.job_id AS related_job_id, count(*) AS common_visitors FROM v a JOIN v b ON a.uid = b.uid AND a.job_id <> b.job_id GROUP BY 1, 2),
+s AS (SELECT p.*, common_visitors / (a.n + b.n - common_visitors) AS similarity FROM pairs p JOIN n a ON a.job_id = p.job_id JOIN n b ON b.job_id = related_job_id)
+SELECT job_id, row_number() OVER (PARTITION BY job_id ORDER BY similarity DESC, common_visitors DESC, related_job_id) AS position,
+  related_job_id, common_visitors, similarity
+FROM s QUALIFY position <= 10
+"""
+
 PUBLISHER_CLICK_BURSTS_SQL = _E + """,
 clicks AS (SELECT *, epoch_us(ts) // 1000000 AS second FROM store_events WHERE custom_track = 'click'),
 known AS (SELECT * FROM clicks WHERE uid <> ''),

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from jobpulse.plans import pacing, visitors
+from jobpulse.plans import pacing, related_jobs, visitors
 from jobpulse.plans import visitors_sql as sql
 from jobpulse.schemas import RAW_SCHEMA
 from jobpulse.streaming import budget_alerts
@@ -14,6 +14,8 @@ from tests.oracle import assert_same_rows
 REPORTS = [
     (visitors.last_click_attribution, sql.LAST_CLICK_ATTRIBUTION_SQL),
     (visitors.visitor_funnel_paths, sql.VISITOR_FUNNEL_PATHS_SQL),
+    (visitors.visitor_sessions, sql.VISITOR_SESSIONS_SQL),
+    (related_jobs.related_jobs, sql.RELATED_JOBS_SQL),
     (visitors.publisher_click_bursts, sql.PUBLISHER_CLICK_BURSTS_SQL),
     (pacing.campaign_daily_pacing, sql.CAMPAIGN_DAILY_PACING_SQL),
 ]
@@ -58,3 +60,35 @@ def test_matches_statement(spark, request, tables, job, statement):
 def test_alerts_match_statement(spark, request, tables):
     base = request.getfixturevalue(tables)
     assert_same_rows(budget_alerts.stream_budget_alerts(spark, base), base, sql.STREAM_BUDGET_ALERTS_SQL, float_tol=1e-7)
+
+
+@pytest.mark.parametrize("busy_jobs", [0, 3, 300])
+def test_related_jobs_with_busy_visitors(spark, busy_jobs):
+    """Made-up visits, one visitor with a third of all jobs and others with many: equal to counting every pair."""
+    draw = random.Random(busy_jobs)
+    visits = {(float(j), "hot") for j in range(1, 90, 3)} | {(float(j), f"busy{i}") for i in range(3) for j in draw.sample(range(1, 90), 12)}
+    visits |= {(float(draw.randrange(1, 90)), f"v{draw.randrange(60)}") for _ in range(150)}
+    of = {}
+    for job, uid in visits:
+        of.setdefault(job, set()).add(uid)
+    want = []
+    for job, own in of.items():
+        found = sorted((-len(own & seen) / len(own | seen), -len(own & seen), other) for other, seen in of.items() if other != job and own & seen)
+        want += [(job, i, other, -common, -similarity) for i, (similarity, common, other) in enumerate(found[:10], 1)]
+    got = related_jobs.most_related(spark.createDataFrame(sorted(visits), "job_id double, uid string"), busy_jobs=busy_jobs)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_forecast_beats_last_week(spark, sf01):
+    """Without the last seven dates, the forecast of these is closer to the real spend than a repeat of the week before."""
+    from pyspark.sql import functions as F
+
+    days = pacing.with_date(pacing.store_clicks(spark, sf01)).groupBy("campaign_id", "dates").agg(F.sum("bid").alias("spend")).toPandas()
+    days["dates"] = days["dates"].map(lambda d: d.toordinal())
+    last = days["dates"].max()
+    real = {(c, d): s for c, d, s in days.itertuples(index=False)}
+    known = spark.createDataFrame(days[days["dates"] <= last - 7]).withColumn("dates", F.date_add(F.lit("0001-01-01").cast("date"), F.col("dates").cast("int") - 1))
+    rows = [(r.campaign_id, r.dates.toordinal(), r.expected_spend) for r in pacing.forecast(known).collect()]
+    assert {d for _, d, _ in rows} == set(range(last - 6, last + 1)) and min(x for *_, x in rows) >= 0
+    error = sum((x - real.get((c, d), 0.0)) ** 2 for c, d, x in rows)
+    assert error <= sum((real.get((c, d - 7), 0.0) - real.get((c, d), 0.0)) ** 2 for c, d, _ in rows)
