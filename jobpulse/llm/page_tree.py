@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -31,7 +32,7 @@ _REPEATED = frozenset("text p li dt dd tr td option".split())
 #: A comment, an element whose content is no markup, a tag, or a tag cut off by the page's end.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-z/!?][^>]*(?:>|\Z)""", re.I | re.S)
 
-#: Deeper elements join their ancestor at this depth.
+#: The text of deeper elements is kept by their ancestor at this depth, so that trees can be walked recursively.
 DEEPEST = 150
 
 
@@ -60,15 +61,23 @@ def parse(html: str) -> Node:
     """The page's tree. Unclosed and stray tags are read as browsers do; comments and unread elements are left out."""
     root = Node("page")
     stack, text = [root], []
+    open_tags: Counter[str] = Counter()
 
     def end_block() -> None:
         if block := " ".join(unescape("".join(text)).split()):
-            stack[-1].content.append(block)
+            here = stack[-1]
+            if len(stack) > DEEPEST:
+                stack[DEEPEST - 1].content.append(Node(here.tag, here.around, here.main, [block]))
+            else:
+                here.content.append(block)
         text.clear()
 
     def close(tags: set[str], barriers: frozenset[str] = frozenset()) -> None:
+        if not any(open_tags[x] for x in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in tags:
+                open_tags.subtract(x.tag for x in stack[i:])
                 del stack[i:]
                 return
             if stack[i].tag in barriers:
@@ -84,7 +93,7 @@ def parse(html: str) -> Node:
                 text.append(" ")
             continue
         named = not token[2] and tag not in ("html", "body", "main", "article") and bool(_HIDDEN.search(token[4]) or any(_NAMED.search(a or b or c) for a, b, c in _NAMES.findall(token[4])))
-        if tag in INLINE and not named and (not token[2] or all(x.tag != tag for x in stack)):
+        if tag in INLINE and not named and (not token[2] or not open_tags[tag]):
             continue
         end_block()
         if token[2]:
@@ -94,11 +103,12 @@ def parse(html: str) -> Node:
             close({"p"}, frozenset(("button", "td", "th", "article")))
         if tag in _ENDS:
             close(_ENDS[tag], frozenset(("ul", "ol", "dl", "table", "select")))
-        inside = any(x.main for x in stack)
-        node = Node(tag, named or tag in AROUND or tag in UNREAD or tag == "header" and not inside, tag in ("article", "main"))
-        stack[-1].content.append(node)
+        outer = stack[-1]
+        node = Node(tag, outer.around or named or tag in AROUND or tag in UNREAD or tag == "header" and not outer.main, outer.main or tag in ("article", "main"))
         if len(stack) < DEEPEST:
-            stack.append(node)
+            outer.content.append(node)
+        stack.append(node)
+        open_tags[tag] += 1
     text.append(html[at:])
     end_block()
     return root
