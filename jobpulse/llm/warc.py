@@ -130,7 +130,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """Every indexed record, read frame by frame: its payload's size and digest, its type, and the page it refers to."""
     prepare_workers(index.sparkSession)
-    frames = index.groupBy("file", "frame", "frame_start", "frame_bytes").agg(F.collect_list(F.struct("offset", "length")).alias("records"))
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = 1 + max(size // BUNDLE_BYTES, min(size // FRAME_BYTES, 4 * index.sparkSession.sparkContext.defaultParallelism))
+    frames = index.repartition(tasks, "file", "frame", "frame_start", "frame_bytes").groupBy("file", "frame", "frame_start", "frame_bytes").agg(F.collect_list(F.struct("offset", "length")).alias("records"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
