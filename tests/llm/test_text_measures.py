@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from jobpulse.config import run_folder
 from jobpulse.llm.decontaminate import find_passages, without_passages
 from jobpulse.llm.language import held_out, identify
+from jobpulse.llm.license_rules import rules
 from jobpulse.llm.licenses import scan
+from jobpulse.llm.positions import match_places
 from jobpulse.llm.quality import judge
 from jobpulse.llm.texts import tokenizer_file
 from jobpulse.llm.token_counts import count_tokens
@@ -138,3 +143,23 @@ def test_licence_phrases_and_rules(spark):
         assert r.base_labels == ",".join(sorted({x for _, x in places})) and set(r.base_labels.split(",")) - {""} <= set(r.labels.split(","))
         assert 0 <= r.score <= 1
     assert "gpl-3.0" in found[len(ODD_TEXTS) + 1].labels and found[len(ODD_TEXTS) + 3].labels == "apache-2.0"
+
+
+@settings(max_examples=600, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.sampled_from(rules()).flatmap(lambda rule: st.tuples(st.just(rule), st.from_regex(re.compile(rule.pattern, re.A), fullmatch=True))))
+def test_every_match_of_a_licence_rule_holds_its_keyword(example):
+    rule, text = example
+    assert rule.keyword in text
+
+
+def test_licences_by_their_short_and_long_names(spark):
+    texts = {"Historical Permission Notice and Disclaimer": "hpnd", "under the WTFPL": "wtfpl", "MPL-2.0": "mpl-2.0", "It is GNU GPL code": "gpl", "Licensed under MIT": "mit", "a Creative\nCommons Attribution 4.0 work": "cc-by-4.0"}
+    found = by_key(scan(documents(spark, list(texts))))
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+
+
+def test_places_of_many_matches_in_one_text(spark):
+    text = "".join(f"é{i} 😀" for i in range(30_000)) + "end"
+    rows = spark.createDataFrame([(text,), ("",), ("7",), ("none",)], "text string")
+    for row in rows.select("text", match_places(F.col("text"), F.lit("[0-9]+")).alias("places")).collect():
+        assert [tuple(x) for x in row.places] == [(*m.span(), m[0]) for m in re.finditer("[0-9]+", row.text)]
