@@ -21,6 +21,9 @@ from jobpulse.schemas import RESULT_NAMES, RESULT_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 
+#: What tells the rows of a batch apart.
+BATCH_KEY = ("job_id", "ts", "publisher_id", "campaign_id", "group_id", "company_id")
+
 
 def refuse_incomplete(rows: DataFrame) -> DataFrame:
     """Fail the write if any row has NULL job_id or sources."""
@@ -32,6 +35,17 @@ def refuse_incomplete(rows: DataFrame) -> DataFrame:
     ).select(*RESULT_NAMES)
 
 
+def not_yet_written(rows: DataFrame, written: DataFrame) -> DataFrame:
+    """The rows of a batch whose grain and company are not among those already written.
+
+    Equal rows (a job that is listed twice) come from one task, which commits all of its
+    rows or none, so they are written together or not at all. NULL equals NULL.
+    """
+    known = written.select(*[F.col(c).alias(f"written_{c}") for c in BATCH_KEY]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"written_{c}")) for c in BATCH_KEY]
+    return rows.join(known, same, "left_anti")
+
+
 @dataclass
 class ResultTable:
     """Where the result rows go."""
@@ -66,16 +80,24 @@ class StreamResultTable(ResultTable):
 
     def create_if_absent(self, spark: SparkSession) -> None:
         if self.jdbc_url:
-            super().create_if_absent(spark)
+            empty = spark.createDataFrame([], BATCHED_SCHEMA)
+            empty.write.jdbc(self.jdbc_url, self.jdbc_table, mode="ignore", properties=self.jdbc_properties)
             return
         (spark.createDataFrame([], BATCHED_SCHEMA).write.mode("ignore")
          .partitionBy(BATCH_COLUMN).parquet(self.location))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch so that running the same batch again replaces, not duplicates, it."""
+        """Write one micro-batch so that running the same batch again never leaves a row twice.
+
+        A folder's batch is replaced. A database's rows carry their batch's number, and a
+        batch that is run again adds only the rows that its first run didn't commit.
+        """
         checked = refuse_incomplete(rows)
         if self.jdbc_url:
-            checked.write.jdbc(self.jdbc_url, self.jdbc_table, mode="append", properties=self.jdbc_properties)
+            batch = f"(SELECT * FROM {self.jdbc_table} WHERE {BATCH_COLUMN} = {int(batch_id)}) written"
+            written = rows.sparkSession.read.jdbc(self.jdbc_url, batch, properties=self.jdbc_properties)
+            missing = not_yet_written(checked, written).withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+            missing.write.jdbc(self.jdbc_url, self.jdbc_table, mode="append", properties=self.jdbc_properties)
             return
         write_batch_partition(checked, self.location, batch_id)
 

@@ -31,22 +31,23 @@ def watermarked_events(messages: DataFrame, delay: str = runner.WATERMARK_DELAY)
 def stream_rows(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """Watermarked events to result rows (the batch report's shaping, applied to final grain rows)."""
     facts = funnel.with_calendar(funnel.funnel_measures(events))
-    return funnel.shape_result(company.enrich_company(facts, jobs))
+    return funnel.shape_result(company.enrich_company_in_pieces(facts, jobs))
 
 
 def start_funnel_stream(spark: SparkSession, topic: TopicSource, job_file: DataFrame, warehouse: str,
                         checkpoint: str, trigger: dict | None = None, flush: bool = True,
-                        state_partitions: int | None = None):
+                        state_partitions: int | None = None, table: StreamResultTable | None = None):
     """Start the job: create the result table, load the job table once, stream the topic into the result.
 
     With ``flush=False`` the query runs no data-less batches: it only processes
     arriving data, so a run that is stopped and later resumed goes through the
     same batches, watermarks and late-event cuts as one that never stopped.
     ``state_partitions`` sets the aggregation's state partitions on the first
-    run (the checkpoint keeps that number from then on).
+    run (the checkpoint keeps that number from then on). ``table`` is where the
+    result goes, a JDBC table for instance; by default a folder of the warehouse.
     """
     use_utc(spark)
-    table = StreamResultTable(f"{warehouse}/result")
+    table = table or StreamResultTable(f"{warehouse}/result")
     table.create_if_absent(spark)
     load_if_absent(job_file, f"{warehouse}/job")
     jobs = read_job_table(spark, f"{warehouse}/job")

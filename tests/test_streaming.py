@@ -9,10 +9,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from jobpulse.operators.company import enrich_company, enrich_company_in_pieces
+from jobpulse.schemas import RESULT_SCHEMA
+from jobpulse.sinks.result_table import not_yet_written
 from jobpulse.sources.topic import TopicSource
 from jobpulse.streaming import funnel_stream as fs
 from jobpulse.streaming import live
 from jobpulse.streaming import streaming_sql as sql
+from jobpulse.streaming.runner import session_settings
 from tests.oracle import assert_same_rows
 
 HALF_CENT = {"bid_set": 0.01 + 1e-9}
@@ -268,3 +272,26 @@ def test_followed_topic_fills_the_result_table(spark, sf0001, tmp_path):
     finally:
         query.stop()
     assert spark.read.parquet(f"{tmp_path}/warehouse/result").count() > 0
+
+
+def test_hot_job_is_spread_over_tasks_with_the_same_rows(spark):
+    facts = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 1.0).otherwise(F.col("id") % 50).cast("double").alias("job_id"), F.col("id").alias("clicks"))
+    facts = facts.unionByName(spark.createDataFrame([(None, 5), (float("nan"), 6)], "job_id double, clicks bigint"))
+    jobs = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (2, 20), (3, None), (None, 9)], "id bigint, company_id int")
+    spread = enrich_company_in_pieces(facts, jobs)
+    text = lambda df: sorted(map(str, df.select("job_id", "clicks", "company_id").collect()))
+    assert text(spread) == text(enrich_company(facts, jobs))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        tasks = [enrich(facts, jobs).where("job_id = 1").select(F.spark_partition_id()).distinct().count() for enrich in (enrich_company, enrich_company_in_pieces)]
+    assert tasks[0] == 1 and tasks[1] > 2
+
+
+def test_repeated_batch_adds_only_rows_that_were_not_committed(spark):
+    at = dt.datetime(2024, 5, 1, 10)
+    row = lambda job, company, publisher=None: (job, at, at.date(), 10, publisher, company, 1.0, None, 0.5, 1, 0.5, 0, 0, 0, "x")
+    batch = spark.createDataFrame([row(1.0, 5), row(1.0, 6), row(1.0, 6), row(2.0, None), row(2.0, None, 7.0)], RESULT_SCHEMA)
+    written = spark.createDataFrame([row(1.0, 5), row(2.0, None)], RESULT_SCHEMA)
+    left = not_yet_written(batch, written)
+    assert sorted((r.job_id, r.company_id, r.publisher_id) for r in left.collect()) == [(1.0, 6, None), (1.0, 6, None), (2.0, None, 7.0)]
+    assert not_yet_written(batch, written.limit(0)).count() == 5 and not_yet_written(batch, batch).isEmpty()
