@@ -3,8 +3,9 @@
 Addresses, card and phone numbers in their usual forms are found by fixed patterns
 and always count. For the forms these miss, generators with high recall propose
 further spans: runs of digits, near addresses, long mixed tokens. Boosted trees score
-each proposal by its format and its context. They learn from a bounded sample of
-proposals. A proposal is labelled as right if a fixed pattern or a known credential format
+each proposal by its format and its context. They learn from the proposals of all documents:
+equal descriptions are counted first and learned from once, with their count as weight.
+A proposal is labelled as right if a fixed pattern or a known credential format
 confirms it, if it is assigned to a credential's name, or if it is an address once [at] and
 [dot] are undone. A threshold calibrated on proposals that were kept out of training, and
 that no fixed pattern finds, selects what is added. Known credentials are always added.
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from jobpulse.llm.positions import match_places
 from jobpulse.sources.tables import read_table
 
-#: Documents that the trees learn from, about, and the precision that the threshold must reach on held-out proposals.
-SAMPLE_DOCUMENTS, PRECISION = 20_000, 0.98
+#: Precision that the threshold must reach on held-out proposals.
+PRECISION = 0.98
 
 TREES, DEPTH = 8, 3
 
@@ -130,22 +131,22 @@ def tree_score(node, span: Column) -> Column:
 
 
 def train(docs: DataFrame, text: str) -> Callable[[Column], Column] | None:
-    """A test of proposals, learned from the documents; None where they don't show both kinds of proposals or no threshold is precise enough."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
-    number = F.pmod(F.xxhash64(text), F.lit(1_000_000))
-    rows = _with_spans(docs.select(F.col(text).alias("text")).filter(number < int(1_000_000 * share)), "text")
-    spans = rows.select("fixed", F.pmod(F.xxhash64("text"), F.lit(1_000_000)).alias("number"), F.explode("proposed").alias("span"))
-    spans = spans.select((F.col("number") % 4 == 0).alias("held"), "span", _overlaps(F.col("span"), F.col("fixed")).alias("found"))
+    """A test of proposals, learned from all documents; None where they don't show both kinds of proposals or no threshold is precise enough."""
+    rows = _with_spans(docs.select(F.col(text).alias("text")), "text")
+    # An outer explode: for a plain one Spark first filters by the proposals' number, and so makes them twice.
+    spans = rows.select("fixed", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held"), F.explode_outer("proposed").alias("span")).filter("span is not null")
     confirmed = F.col("found") | F.col("span.known") | F.col("span.evident")
-    labelled = spans.select("held", "found", "span", confirmed.cast("double").alias("label")).select("held", "found", "label", "span", "span.*")
-    table = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled).select("held", "found", "label", "span", "features").checkpoint()
+    labelled = spans.select("held", "span", _overlaps(F.col("span"), F.col("fixed")).alias("found")).select("held", "found", confirmed.cast("double").alias("label"), *[F.col(f"span.{x}") for x in _FEATURES])
+    counted = labelled.groupBy(*labelled.columns).agg(F.count("*").cast("double").alias("times"))
+    table = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(counted).checkpoint()
     kinds = {r.label for r in table.filter("not held").select("label").distinct().collect()}
     if len(kinds) < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(table.filter("not held"))
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7, weightCol="times").fit(table.filter("not held"))
     trees = [(float(w), t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees, strict=True)]
     margin = lambda span: F.floor(100 * sum((F.lit(w) * tree_score(node, span) for w, node in trees), F.lit(0.0)))
-    bins = table.filter("held and not found").groupBy(margin(F.col("span")).alias("margin")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("margin")).collect()
+    described = F.struct(*_FEATURES)
+    bins = table.filter("held and not found").groupBy(margin(described).alias("margin")).agg(F.sum(F.col("label") * F.col("times")).alias("right"), F.sum("times").alias("n")).orderBy(F.desc("margin")).collect()
     least, right, n = None, 0.0, 0
     for row in bins:
         right, n = right + row.right, n + row.n
