@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from jobpulse.llm.components import connected
-from jobpulse.llm.near_copies import most_shared, near_copies, sketch, without_near_copies
+from jobpulse.llm.near_copies import marked_bits, most_shared, near_copies, sketch, without_near_copies
 from tests.llm.rows import ODD_TEXTS, by_key, documents
 
 
@@ -79,3 +79,8 @@ def test_empty_table(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 501), (7, 7)], "a bigint, b bigint")
     assert {r.node: r.label for r in connected(links).collect()} == {i: 0 for i in range(1, 101)} | {501: 500}
+
+
+def test_bitmap_is_as_large_as_its_content_needs(spark):
+    bits = marked_bits(spark.range(-50, 50).select(F.col("id").alias("fingerprint")))
+    assert len(bits) == 4096 and np.unpackbits(bits).sum() == 100
